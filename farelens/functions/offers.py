@@ -1,98 +1,169 @@
-"""Expressions that cut a saved search response into offers and tokens.
+"""Cutting a saved search response into offers, tokens and fields.
 
 The response text is escaped once more than the offers inside it. Each offer
 follows the three characters ``[\\"`` once unescaped. Inside an offer, tokens are
 separated by commas and brackets and tagged with their bracket depth; fields are
-then read by position within one depth level. Everything here is a built-in
-expression (regex, ``aggregate``, ``filter``, ``slice``), so it runs inside the
-scan tasks with no Python worker.
+then read by position within one depth level (``L0`` .. ``L4``).
+
+Unescaping and tokenizing are a sequential scan with carried state (the bracket
+depth and text pending across a '[' at depth 0), which Spark's array lambdas can
+only express as an interpreted fold that copies its state at every step. They
+run instead as small Python helpers inside one ``mapInArrow`` stage, batch by
+batch in the tasks that read the responses. Field extraction from the levels is
+plain column expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.functions.text import clean, plain_decimal, strip_ws
 
-TOKEN_TYPE = "array<struct<depth:int,token:string>>"
-OFFER_MARKER = r'\[\\"'
+OFFER_MARKER = '[\\"'
+LEVELS = 5
+
+_ESCAPE = re.compile(r"\\(u[0-9a-fA-F]{4}|[\s\S])")
+_CHUNK = re.compile(r"[^\[\],]*[\[\],]|[^\[\],]+\Z")
+
 
-# One escape sequence or one run of plain text.
-_ESCAPE_PIECES = r"\\u[0-9a-fA-F]{4}|\\[\s\S]|[^\\]+|\\"
-# Text up to and including one delimiter, or trailing text with no delimiter.
-_TOKEN_CHUNKS = r"[^\[\],]*[\[\],]|[^\[\],]+\z"
+def _unescape_one(m: re.Match) -> str:
+    s = m.group(1)
+    if len(s) == 5:
+        return chr(int(s[1:], 16))
+    return "\n" if s == "n" else s
 
 
-def unescape_once(body: Column) -> Column:
+def unescape_once(text: str) -> str:
     """Remove one level of backslash escaping.
 
     ``\\X`` gives ``X``; ``\\uXXXX`` gives that code point and ``\\n`` a newline.
-    Other characters, UTF-8 included, are kept as they are.
+    Everything else, UTF-8 included, is kept.
     """
-    pieces = F.regexp_extract_all(body, F.lit(_ESCAPE_PIECES), 0)
-
-    def decode(p: Column) -> Column:
-        is_u = (F.length(p) == 6) & p.startswith("\\u")
-        return (
-            F.when(is_u, F.decode(F.unhex(F.substring(p, 3, 4)), "UTF-16BE"))
-            .when(p == "\\n", F.lit("\n"))
-            .when((F.length(p) == 2) & p.startswith("\\"), F.substring(p, 2, 1))
-            .otherwise(p)
-        )
+    return _ESCAPE.sub(_unescape_one, text)
 
-    return F.array_join(F.transform(pieces, decode), "")
 
+def split_offers(body: str) -> list[str]:
+    """Offer texts of one response: the pieces between the first and the last marker."""
+    return unescape_once(body).split(OFFER_MARKER)[1:-1]
 
-def offer_fragments(body: Column) -> Column:
-    """Offer texts of one response: the pieces between the first and last marker."""
-    pieces = F.split(unescape_once(body), OFFER_MARKER, -1)
-    n = F.size(pieces)
-    return F.when(n >= 3, F.slice(pieces, 2, n - 2)).otherwise(
-        F.array().cast("array<string>")
-    )
 
-
-def tokenize(offer: Column) -> Column:
+def tokenize(offer: str) -> list[tuple[int, str]]:
     """Tokens of one offer with their bracket depth, in text order.
 
     ',' ends a token; ']' ends it and then lowers the depth; '[' ends it only
     above depth 0 and then raises the depth, so at depth 0 or below pending text
-    carries into the next token. Tokens are trimmed and empty ones dropped.
+    carries into the next token. Tokens are trimmed; empty ones are dropped.
+    Quotes are ordinary characters.
     """
-    chunks = F.regexp_extract_all(offer, F.lit(_TOKEN_CHUNKS), 0)
-    start = F.struct(
-        F.lit(0).alias("d"),
-        F.lit("").alias("p"),
-        F.array().cast(TOKEN_TYPE).alias("t"),
-    )
-
-    def add(acc: Column, text: Column) -> Column:
-        tok = strip_ws(text)
-        return F.when(
-            F.length(tok) > 0,
-            F.array_append(acc["t"], F.struct(acc["d"].alias("depth"), tok.alias("token"))),
-        ).otherwise(acc["t"])
-
-    def step(acc: Column, chunk: Column) -> Column:
-        last = F.substring(chunk, -1, 1)
-        is_delim = last.isin("[", "]", ",")
-        body = F.when(is_delim, chunk.substr(F.lit(1), F.length(chunk) - 1)).otherwise(chunk)
-        text = F.concat(acc["p"], body)
-        flush = ~is_delim | (last != "[") | (acc["d"] > 0)
-        depth = acc["d"] + F.when(last == "[", 1).when(last == "]", -1).otherwise(0)
-        return F.struct(
-            depth.alias("d"),
-            F.when(flush, F.lit("")).otherwise(text).alias("p"),
-            F.when(flush, add(acc, text)).otherwise(acc["t"]).alias("t"),
+    out: list[tuple[int, str]] = []
+    depth, pending = 0, ""
+    for m in _CHUNK.finditer(offer):
+        chunk = m.group(0)
+        last = chunk[-1]
+        if last not in "[],":
+            pending += chunk
+            continue
+        text = pending + chunk[:-1]
+        if last == "[" and depth <= 0:
+            pending = text
+            depth += 1
+            continue
+        token = text.strip()
+        if token:
+            out.append((depth, token))
+        pending = ""
+        if last == "[":
+            depth += 1
+        elif last == "]":
+            depth -= 1
+    token = pending.strip()
+    if token:
+        out.append((depth, token))
+    return out
+
+
+def levels(tokens: list[tuple[int, str]], n_levels: int = LEVELS) -> list[list[str]]:
+    """Tokens of depths 0 .. n_levels-1, each in order."""
+    out: list[list[str]] = [[] for _ in range(n_levels)]
+    for depth, token in tokens:
+        if 0 <= depth < n_levels:
+            out[depth].append(token)
+    return out
+
+
+OFFER_SCHEMA = (
+    "capture_key string, offer_index int, offer_text string, "
+    + ", ".join(f"L{n} array<string>" for n in range(LEVELS))
+)
+TOKEN_SCHEMA = "capture_key string, offer_index int, depth int, pos int, token string"
+
+
+def _offer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = batch.column("capture_key").to_pylist()
+        bodies = batch.column("body").to_pylist()
+        cols: dict[str, list] = {"capture_key": [], "offer_index": [], "offer_text": []}
+        lv: list[list] = [[] for _ in range(LEVELS)]
+        for key, body in zip(keys, bodies):
+            if body is None:
+                continue
+            for i, offer in enumerate(split_offers(body)):
+                cols["capture_key"].append(key)
+                cols["offer_index"].append(i)
+                cols["offer_text"].append(offer)
+                for n, tokens in enumerate(levels(tokenize(offer))):
+                    lv[n].append(tokens)
+        arrays = [
+            pa.array(cols["capture_key"], pa.string()),
+            pa.array(cols["offer_index"], pa.int32()),
+            pa.array(cols["offer_text"], pa.string()),
+            *[pa.array(x, pa.list_(pa.string())) for x in lv],
+        ]
+        names = ["capture_key", "offer_index", "offer_text", *[f"L{n}" for n in range(LEVELS)]]
+        yield pa.RecordBatch.from_arrays(arrays, names=names)
+
+
+def _token_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = batch.column("capture_key").to_pylist()
+        idx = batch.column("offer_index").to_pylist()
+        texts = batch.column("offer_text").to_pylist()
+        out: dict[str, list] = {"capture_key": [], "offer_index": [], "depth": [], "pos": [], "token": []}
+        for key, i, text in zip(keys, idx, texts):
+            seen: dict[int, int] = {}
+            for depth, token in tokenize(text or ""):
+                pos = seen.get(depth, 0)
+                seen[depth] = pos + 1
+                out["capture_key"].append(key)
+                out["offer_index"].append(i)
+                out["depth"].append(depth)
+                out["pos"].append(pos)
+                out["token"].append(token)
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(out["capture_key"], pa.string()),
+                pa.array(out["offer_index"], pa.int32()),
+                pa.array(out["depth"], pa.int32()),
+                pa.array(out["pos"], pa.int32()),
+                pa.array(out["token"], pa.string()),
+            ],
+            names=list(out),
         )
 
-    return F.aggregate(chunks, start, step, lambda acc: add(acc, acc["p"]))
+
+def parse_offers(responses: DataFrame) -> DataFrame:
+    """(capture_key, body) rows -> one row per offer with its text and levels L0..L4."""
+    return responses.select("capture_key", "body").mapInArrow(_offer_batches, OFFER_SCHEMA)
 
 
-def level(tokens: Column, depth: int) -> Column:
-    """Tokens at one depth, in order."""
-    return F.transform(F.filter(tokens, lambda t: t["depth"] == depth), lambda t: t["token"])
+def offer_tokens(offers: DataFrame) -> DataFrame:
+    """(capture_key, offer_index, offer_text) rows -> one row per token with depth and position."""
+    return offers.select("capture_key", "offer_index", "offer_text").mapInArrow(_token_batches, TOKEN_SCHEMA)
 
 
 def route_offset(l0: Column) -> Column:
