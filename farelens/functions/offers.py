@@ -16,9 +16,11 @@ plain column expressions.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -156,6 +158,11 @@ def _token_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
+# Ship this module's parsing helpers to the Python workers by value, so executors
+# need only PySpark and PyArrow, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def parse_offers(responses: DataFrame) -> DataFrame:
     """(capture_key, body) rows -> one row per offer with its text and levels L0..L4."""
     return responses.select("capture_key", "body").mapInArrow(_offer_batches, OFFER_SCHEMA)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from farelens.operators import quotes as Q
 from farelens.operators import savings as S
-from farelens.session import checkpointed_broadcast
+from farelens.session import checkpointed_broadcast, fresh_work_path
 from farelens.sources.tables import Tables, read_table
 
 PREFIX = ["batch_id", "_jkey"]
@@ -173,12 +173,21 @@ def write_features(features: DataFrame, path: str) -> None:
     )
 
 
-def refresh_batch_features(spark: SparkSession, root: str, batch_id: str, table_path: str) -> DataFrame:
+def refresh_batch_features(
+    spark: SparkSession, root: str, batch_id: str | None = None, table_path: str | None = None
+) -> DataFrame:
     """Recompute one batch's features and replace only that batch in the stored table.
 
     Statistics never cross batches, so the batch's raw rows alone suffice (the scan
     filter on batch_id is pushed into Parquet). Rerunning gives the same table.
+    Without ``table_path`` a feature table of all batches is first written to a new
+    work folder; without ``batch_id`` the first configured batch is refreshed.
     """
+    if table_path is None:
+        table_path = fresh_work_path(spark, "features")
+        write_features(build_features(spark, root), table_path)
+    if batch_id is None:
+        batch_id = Tables(spark, root).batch_config.orderBy("batch_id").first()["batch_id"]
     raw = read_table(spark, root, "raw_quotes").where(F.col("batch_id") == batch_id)
     t = Tables(spark, root)
     feats = features_from_tables(raw, t.batch_config, t.fx_rates)
