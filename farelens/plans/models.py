@@ -11,6 +11,7 @@ fitted preprocessing is saved with each model so scoring applies the same steps.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from farelens.operators import metrics as M
 from farelens.operators.quotes import QUOTE_KEY
 from farelens.plans import features as FE
-from farelens.session import sized_broadcast, work_path
+from farelens.session import ensure_checkpoint_dir, sized_broadcast, work_path
 from farelens.sources.tables import Tables
 
 CATEGORICAL = ["departure_airport_code", "destination_airport_code", "country"]
@@ -219,8 +220,18 @@ def predict_classifier(model: PipelineModel, df: DataFrame) -> DataFrame:
     return out.withColumn("probability_of_prediction", F.get(probs, F.col("prediction_idx").cast("int")))
 
 
+def materialized_model_table(spark: SparkSession, root: str) -> DataFrame:
+    """The model table written once to the checkpoint folder.
+
+    Fitting runs many jobs over the same rows (mode values, indexers, every tree
+    level); reading a checkpoint avoids recomputing the feature table for each.
+    """
+    ensure_checkpoint_dir(spark)
+    return model_table_from_root(spark, root).checkpoint(eager=True)
+
+
 def _model_rows(spark: SparkSession, root: str) -> DataFrame:
-    return split_train_test(model_table_from_root(spark, root))
+    return split_train_test(materialized_model_table(spark, root))
 
 
 def train_regressor(spark: SparkSession, root: str, settings: ForestSettings = REGRESSOR) -> DataFrame:
@@ -257,7 +268,7 @@ def split_train_test_job(spark: SparkSession, root: str, seed: int = SEED, unit:
 
 def encode_features_job(spark: SparkSession, root: str) -> DataFrame:
     """Encoded model features of every model table row."""
-    return encode_features(model_table_from_root(spark, root))
+    return encode_features(materialized_model_table(spark, root))
 
 
 def build_model_tables(spark: SparkSession, root: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
@@ -266,7 +277,7 @@ def build_model_tables(spark: SparkSession, root: str, out_dir: str | None = Non
     With ``out_dir`` the train and test rows are also written to ``out_dir``/train
     and ``out_dir``/test, the tables training and evaluation read.
     """
-    mt = split_train_test(model_table_from_root(spark, root), seed=seed, stratify=CLS_TARGET)
+    mt = split_train_test(materialized_model_table(spark, root), seed=seed, stratify=CLS_TARGET)
     mt = mt.select(*MODEL_SPLIT_COLUMNS)
     if out_dir:
         mt.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/tables")
@@ -332,22 +343,28 @@ def train_models(
     )
 
 
-def _cross_validate_rows(rows: DataFrame, folds: int, regressor: ForestSettings, classifier: ForestSettings) -> DataFrame:
+def _cross_validate_rows(
+    rows: DataFrame, folds: int, regressor: ForestSettings, classifier: ForestSettings, parallelism: int = 4
+) -> DataFrame:
     spark = rows.sparkSession
     rows = rows.cache()
-    out = []
-    for k in range(folds):
+
+    def score(k: int) -> list[tuple]:
         fit_rows, held = rows.where(F.col("fold") != k), rows.where(F.col("fold") == k)
         reg = fit_regressor(fit_rows, regressor)
         r = predict_regressor(reg, held.where(F.col(REG_TARGET).isNotNull())).agg(
             F.avg(F.abs(F.col(REG_TARGET) - F.col("prediction"))).alias("value"), F.count(F.lit(1)).alias("n")
         ).first()
-        out.append(("regressor", k, "mae", r["value"], r["n"]))
         cls = fit_classifier(fit_rows, classifier)
         c = predict_classifier(cls, held.where(F.col(CLS_TARGET).isNotNull())).agg(
             F.avg((F.col(CLS_TARGET) == F.col("prediction")).cast("double")).alias("value"), F.count(F.lit(1)).alias("n")
         ).first()
-        out.append(("classifier", k, "accuracy", c["value"], c["n"]))
+        return [("regressor", k, "mae", r["value"], r["n"]), ("classifier", k, "accuracy", c["value"], c["n"])]
+
+    # Folds are independent Spark jobs; submitting a few at once keeps the executors busy
+    # while each forest's level-by-level jobs wait on one another.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        out = [row for rows_k in pool.map(score, range(folds)) for row in rows_k]
     rows.unpersist()
     scores = spark.createDataFrame(out, "model string, fold int, metric string, value double, n bigint")
     means = scores.groupBy("model", "metric").agg(F.avg("value").alias("value"), F.sum("n").alias("n")).select(
@@ -427,7 +444,7 @@ def persist_models(spark: SparkSession, root: str, model_dir: str | None = None)
 
 
 def _route_standins(spark: SparkSession, root: str) -> DataFrame:
-    return model_table_from_root(spark, root)
+    return materialized_model_table(spark, root)
 
 
 def evaluate_regressor(spark: SparkSession, root: str) -> DataFrame:
