@@ -1,7 +1,232 @@
 """Reference SQL (DuckDB dialect) for queries whose result plain SQL can state.
 
-Tests run these over the same Parquet tables and compare them with the Spark
-results. Each statement reads the tables as views named after them.
+Tests run these over the same Parquet tables, registered as views named after
+the tables, and compare them with the Spark results.
 """
 
-ORACLES: dict[str, str] = {}
+from __future__ import annotations
+
+
+def _missing(c: str) -> str:
+    return f"({c} IS NULL OR {c} IN ('', 'NaN', 'null'))"
+
+
+def _nan(c: str) -> str:
+    return f"CASE WHEN {_missing(c)} THEN 'nan' ELSE {c} END"
+
+
+# Itinerary fields joined, in this order, into the flight key.
+_FLIGHT_FIELDS = [
+    "airline_code", "departure_airport_code", "destination_airport_code", "first_flight",
+    "last_flight_code", "arrival_date", "departure_date", "departure_time",
+    "selling_airline", "arrival_time", "first_flight_code",
+]
+
+FLIGHT_ID = f"""
+SELECT batch_id, airline_code, departure_airport_code, destination_airport_code, ticket_price,
+       departure_date, arrival_date, first_flight, first_flight_code, last_flight_code,
+       detected_language, detected_country, detected_currency,
+       concat_ws('-', {', '.join(_nan(c) for c in _FLIGHT_FIELDS)}) AS flight_id
+FROM raw_quotes
+"""
+
+
+def _ts(text: str) -> str:
+    """Timestamp from list text: 3, 4 or 5 parts, 'null' as 0, a non-integer fifth part as 0."""
+    parts = f"list_transform(string_split(regexp_replace(trim({text}), '^\\[|\\]$', '', 'g'), ','), lambda x: trim(trim(x), ''''))"
+    el = lambda i: f"{parts}[{i}]"
+    def num(i: int, lenient: bool = False) -> str:
+        e = el(i)
+        if lenient:
+            return f"CASE WHEN regexp_full_match({e}, '[+-]?[0-9]+') THEN TRY_CAST({e} AS BIGINT) ELSE 0 END"
+        return f"CASE WHEN {e} = 'null' THEN 0 WHEN regexp_full_match({e}, '[+-]?[0-9]+') THEN TRY_CAST({e} AS BIGINT) END"
+    n = f"len({parts})"
+    h = f"CASE WHEN {n} >= 4 THEN {num(4)} ELSE 0 END"
+    mi = f"CASE WHEN {n} = 5 THEN {num(5, True)} ELSE 0 END"
+    txt = (
+        f"format('{{:04d}}-{{:02d}}-{{:02d}} {{:02d}}:{{:02d}}', {num(1)}, {num(2)}, {num(3)}, {h}, {mi})"
+    )
+    ok = f"{num(1)} BETWEEN 1 AND 9999 AND {num(2)} BETWEEN 1 AND 12 AND {num(3)} BETWEEN 1 AND 31 AND ({h}) BETWEEN 0 AND 23 AND ({mi}) BETWEEN 0 AND 59"
+    return f"CASE WHEN {text} IS NOT NULL AND {n} BETWEEN 3 AND 5 AND {ok} THEN try_strptime({txt}, '%Y-%m-%d %H:%M') END"
+
+
+PARSE_TIMESTAMPS = f"""
+SELECT text, {_ts('text')} AS ts
+FROM (SELECT departure_date AS text FROM raw_quotes UNION SELECT arrival_date FROM raw_quotes)
+WHERE text IS NOT NULL
+"""
+
+_KEY = "batch_id, flight_id, detected_country, detected_language, ticket_price"
+
+DEDUP_QUOTES = f"""
+SELECT batch_id, min(airline_code) AS airline_code, min(departure_airport_code) AS departure_airport_code,
+       min(destination_airport_code) AS destination_airport_code, ticket_price,
+       min(departure_date) AS departure_date, min(arrival_date) AS arrival_date,
+       min(first_flight) AS first_flight, min(first_flight_code) AS first_flight_code,
+       min(last_flight_code) AS last_flight_code, detected_language, detected_country,
+       min(detected_currency) AS detected_currency, flight_id
+FROM ({FLIGHT_ID}) f
+GROUP BY {_KEY}
+"""
+
+DROP_INVALID_QUOTES = f"""
+SELECT * FROM ({DEDUP_QUOTES}) d
+WHERE detected_currency IS NOT NULL AND ticket_price IS NOT NULL AND NOT isnan(ticket_price)
+  AND detected_country IS NOT NULL AND ticket_price >= 10
+"""
+
+CLEAN_QUOTES = f"""
+WITH v AS ({DROP_INVALID_QUOTES}),
+c AS (
+  SELECT v.batch_id, airline_code, departure_airport_code, destination_airport_code, ticket_price,
+         {_ts('v.departure_date')} AS departure_date, {_ts('v.arrival_date')} AS arrival_date,
+         first_flight, first_flight_code, last_flight_code, detected_language, detected_country,
+         detected_currency, flight_id, ticket_price * r.rate AS price_in_usd, b.query_date
+  FROM v JOIN batch_config b ON v.batch_id = b.batch_id
+         JOIN fx_rates r ON r.rate_set = b.rate_set AND r.currency = v.detected_currency
+),
+d AS (
+  SELECT *, date_diff('second', departure_date, arrival_date) / 60.0 AS commute_time,
+         CAST(floor(date_diff('second', query_date, departure_date) / 86400.0) AS BIGINT) AS days_until_departure,
+         count(DISTINCT detected_country) OVER (PARTITION BY batch_id, flight_id) AS flightid_in_countries_count
+  FROM c
+)
+SELECT batch_id, airline_code, departure_airport_code, destination_airport_code, ticket_price,
+       departure_date, arrival_date, first_flight, first_flight_code, last_flight_code,
+       detected_language, detected_country, detected_currency, flight_id, price_in_usd,
+       commute_time, query_date, days_until_departure, flightid_in_countries_count
+FROM d WHERE flightid_in_countries_count >= 7
+"""
+
+_STATS = f"""
+WITH q AS ({CLEAN_QUOTES}),
+k AS (
+  SELECT *, CASE WHEN {_missing('departure_airport_code')} OR {_missing('destination_airport_code')} THEN NULL
+                 ELSE departure_airport_code || '-' || destination_airport_code END AS journey_route,
+         strftime(departure_date, '%d-%m-%Y') AS departure_date_day, strftime(arrival_date, '%d-%m-%Y') AS arrival_date_day
+  FROM q
+),
+f AS (
+  SELECT *, journey_route || ': ' || departure_date_day || ' ' || arrival_date_day AS journey_id,
+         min(price_in_usd) OVER (PARTITION BY batch_id, flight_id) AS min_f,
+         max(price_in_usd) OVER (PARTITION BY batch_id, flight_id) AS max_f
+  FROM k
+),
+p AS (
+  SELECT *, (price_in_usd / min_f - 1) * 100 AS premium, (max_f - min_f) / min_f * 100 AS rel_f
+  FROM f
+),
+l AS (
+  SELECT *, CASE WHEN rel_f >= 1.5 THEN min(CASE WHEN price_in_usd = min_f THEN detected_country END)
+                 OVER (PARTITION BY batch_id, flight_id) ELSE 'No Significant Difference Found' END AS label
+  FROM p
+)
+"""
+
+FLIGHT_PRICE_STATS = _STATS + f"""
+SELECT {_KEY}, max_f AS max_price_flightid, min_f AS min_price_flightid, max_f - min_f AS max_price_diff_flightid,
+       rel_f AS max_rel_price_diff_flightid, price_in_usd - min_f AS abs_diff_to_min_price_flightid,
+       premium AS rel_diff_to_min_price_flightid,
+       CASE WHEN rel_f = 0 THEN NULL ELSE premium / rel_f END AS rel_price_score_flightid
+FROM l
+"""
+
+CHEAPEST_COUNTRY_FLIGHT = _STATS + """
+SELECT DISTINCT batch_id, flight_id, rel_f AS max_rel_price_diff_flightid, label AS cheapest_location_flight FROM l
+"""
+
+_ROUTE_GROUPS = """
+, g AS (
+  SELECT batch_id, journey_route, detected_country, premium, label,
+         row_number() OVER (PARTITION BY batch_id, journey_route, detected_country ORDER BY premium) AS rn,
+         count(*) OVER (PARTITION BY batch_id, journey_route, detected_country) AS n
+  FROM l WHERE journey_route IS NOT NULL
+),
+m AS (
+  SELECT batch_id, journey_route, detected_country, label, count(*) AS c FROM g GROUP BY ALL
+),
+mm AS (
+  SELECT batch_id, journey_route, detected_country, arg_min(label, (-c, label)) AS mode_label, max(c) AS mode_count
+  FROM m GROUP BY ALL
+),
+s AS (
+  SELECT batch_id, journey_route, detected_country, count(*) AS n_rows, avg(premium) AS mean_savings,
+         median(premium) AS median_savings,
+         avg(premium) FILTER (WHERE rn > CASE WHEN n >= 10 THEN floor(0.1 * n) ELSE 0 END
+                              AND rn <= n - CASE WHEN n >= 10 THEN floor(0.1 * n) ELSE 0 END) AS trimmed_mean_savings
+  FROM g GROUP BY ALL
+)
+"""
+
+ROUTE_COUNTRY_SAVINGS = _STATS + _ROUTE_GROUPS + """
+SELECT s.batch_id, s.journey_route, s.detected_country, n_rows, mode_label AS mode_cheapest_location_journey, mean_savings
+FROM s JOIN mm USING (batch_id, journey_route, detected_country)
+"""
+
+MODE_CHEAPEST_ROUTE = _STATS + _ROUTE_GROUPS + """
+SELECT s.batch_id, s.journey_route, s.detected_country, n_rows, mode_label AS mode_cheapest_location_journey, mode_count
+FROM s JOIN mm USING (batch_id, journey_route, detected_country)
+"""
+
+SPREAD_CLASSES = _STATS + """
+, fl AS (SELECT DISTINCT batch_id, flight_id, rel_f, flightid_in_countries_count AS c FROM l)
+SELECT batch_id, count(*) AS n_flights, count(*) FILTER (WHERE rel_f = 0) AS n_zero,
+       count(*) FILTER (WHERE rel_f > 0 AND rel_f < 1.5) AS n_small,
+       count(*) FILTER (WHERE rel_f >= 1.5) AS n_significant, count(*) FILTER (WHERE c = 7) AS n_at_threshold
+FROM fl GROUP BY batch_id
+"""
+
+LATEST_CAPTURE = """
+SELECT capture_key, arg_max(capture_seq, capture_seq) AS capture_seq, arg_max(captured_at, capture_seq) AS captured_at,
+       arg_max(body, capture_seq) AS body, count(*) AS n_saves
+FROM capture_log GROUP BY capture_key
+"""
+
+LATEST_PAGE = """
+SELECT capture_key, max(capture_seq) AS capture_seq, arg_max(captured_at, capture_seq) AS captured_at,
+       arg_max(html, capture_seq) AS html, count(*) AS n_saves
+FROM capture_pages GROUP BY capture_key
+"""
+
+PLAN_CAPTURES = """
+SELECT s.request_id, v.vantage_code,
+       v.vantage_code || '_' || s.departure || '_to_' || s.destination || '_on_' || s.departure_date || '_back_' || s.return_date AS capture_key
+FROM search_requests s, vantage_points v WHERE v.active
+"""
+
+BATCH_RATES = """
+SELECT b.batch_id, b.rate_set, b.query_date, r.currency, r.rate
+FROM batch_config b JOIN fx_rates r ON r.rate_set = b.rate_set
+"""
+
+RESOLVE_AIRPORTS = """
+SELECT a.request_id, coalesce(d.value, 'Unknown') AS departure_code, coalesce(t.value, 'Unknown') AS destination_code
+FROM advice_requests a
+LEFT JOIN (SELECT DISTINCT key, value FROM label_maps WHERE map_name = 'departure_airport_mapper') d ON d.key = a.departure_name
+LEFT JOIN (SELECT DISTINCT key, value FROM label_maps WHERE map_name = 'destination_airport_mapper') t ON t.key = a.destination_name
+"""
+
+TRANSLATE_COUNTRIES = """
+SELECT a.request_id, a.country, coalesce(m.value, a.country) AS country_en
+FROM advice_requests a
+LEFT JOIN (SELECT DISTINCT key, value FROM label_maps WHERE map_name = 'reverse_country_mapper') m ON m.key = a.country
+"""
+
+ORACLES: dict[str, str] = {
+    "flight_id": FLIGHT_ID,
+    "parse_timestamps": PARSE_TIMESTAMPS,
+    "dedup_quotes": DEDUP_QUOTES,
+    "drop_invalid_quotes": DROP_INVALID_QUOTES,
+    "clean_quotes": CLEAN_QUOTES,
+    "flight_price_stats": FLIGHT_PRICE_STATS,
+    "cheapest_country_flight": CHEAPEST_COUNTRY_FLIGHT,
+    "route_country_savings": ROUTE_COUNTRY_SAVINGS,
+    "mode_cheapest_route": MODE_CHEAPEST_ROUTE,
+    "spread_classes": SPREAD_CLASSES,
+    "latest_capture": LATEST_CAPTURE,
+    "latest_page": LATEST_PAGE,
+    "plan_captures": PLAN_CAPTURES,
+    "batch_rates": BATCH_RATES,
+    "resolve_airports": RESOLVE_AIRPORTS,
+    "translate_countries": TRANSLATE_COUNTRIES,
+}
