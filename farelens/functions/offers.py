@@ -190,7 +190,7 @@ def route_fields(l0: Column) -> dict[str, Column]:
 def fare_fields(l1: Column) -> dict[str, Column]:
     return {
         "selling_airline": clean(F.get(l1, 1)),
-        "ticket_price": plain_decimal(clean(F.element_at(l1, -1))),
+        "ticket_price": plain_decimal(clean(F.try_element_at(l1, F.lit(-1)))),
     }
 
 
