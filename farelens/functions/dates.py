@@ -2,40 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _INT = r"^[+-]?[0-9]+$"
 
 
 def date_list_elements(text: Column) -> Column:
-    """Split list text into its elements with brackets, quotes and spaces removed."""
-    inner = F.regexp_replace(text, r"^\s*\[|\]\s*$", "")
-    return F.transform(
-        F.split(inner, ","),
-        lambda e: F.regexp_replace(F.trim(e), r"^'|'$", ""),
-    )
+    """The single-quoted elements of list text, in order."""
+    return F.regexp_extract_all(text, F.lit(r"'([^']*)'"), 1)
 
 
-def parse_date_list(text: Column) -> Column:
-    """Timestamp from 3, 4 or 5 date parts; null for any other shape.
+def timestamp_from_parts(parts: Column) -> Column:
+    """Timestamp from 3, 4 or 5 date parts; null for any other count.
 
     A 'null' element counts as 0 and so does a fifth element that is not an
     integer. Any other non-integer element, or an impossible date, gives null.
+    ``parts`` should be a column reference: it is read several times.
     """
-    parts = date_list_elements(text)
     n = F.size(parts)
 
     def part(i: int, lenient: bool = False) -> Column:
         e = F.get(parts, i)
         ok = e.rlike(_INT)
-        value = F.when(e == "null", F.lit(0)).when(ok, e.try_cast("int"))
         if lenient:
-            value = F.when(ok, e.try_cast("int")).otherwise(F.lit(0))
-        return value
+            return F.when(ok, e.try_cast("int")).otherwise(F.lit(0))
+        return F.when(e == "null", F.lit(0)).when(ok, e.try_cast("int"))
 
-    y, m, d = part(0), part(1), part(2)
     h = F.when(n >= 4, part(3)).otherwise(F.lit(0))
     mi = F.when(n == 5, part(4, lenient=True)).otherwise(F.lit(0))
-    ts = F.try_make_timestamp_ntz(y, m, d, h, mi, F.lit(0))
-    return F.when(n.between(3, 5) & text.isNotNull(), ts)
+    ts = F.try_make_timestamp_ntz(part(0), part(1), part(2), h, mi, F.lit(0))
+    return F.when(n.between(3, 5), ts)
+
+
+def parse_date_list(text: Column) -> Column:
+    """Timestamp for list text (see :func:`timestamp_from_parts`)."""
+    return timestamp_from_parts(date_list_elements(text))
+
+
+def with_parsed_dates(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Replace each list-text column by its timestamp, splitting every text only once."""
+    split = df.withColumns({f"_{c}_parts": date_list_elements(F.col(c)) for c in columns})
+    parsed = split.withColumns({c: timestamp_from_parts(F.col(f"_{c}_parts")) for c in columns})
+    return parsed.drop(*[f"_{c}_parts" for c in columns])

@@ -205,8 +205,8 @@ def year_positions(l1: Column, year_min: int = 2024, year_max: int = 2025) -> Co
     return F.when(F.size(l1) > 0, F.filter(idx, is_year)).otherwise(F.array().cast("array<int>"))
 
 
-def date_fields(l1: Column, year_min: int = 2024, year_max: int = 2025) -> dict[str, Column]:
-    ys = year_positions(l1, year_min, year_max)
+def date_fields(l1: Column, ys: Column) -> dict[str, Column]:
+    """Departure and arrival parts from the year positions ``ys`` (a column reference)."""
     i, j = F.get(ys, 0), F.get(ys, 1)
     w = j - i
     ok = F.size(ys) >= 2
@@ -222,10 +222,18 @@ def first_leg(l2: Column) -> Column:
     )
 
 
-def first_flight_code(l3: Column) -> Column:
+def flight_code_candidates(l3: Column) -> Column:
+    """Depth-3 tokens without 'null…'/'true', in whole groups of five, unquoted and trimmed."""
     kept = F.filter(l3, lambda t: ~(t.startswith("null") | (t == "true")))
     whole = F.slice(kept, 1, F.floor(F.size(kept) / 5).cast("int") * 5)
-    unquoted = F.transform(whole, lambda t: strip_ws(F.regexp_replace(t, '"', "")))
+    return F.transform(whole, lambda t: strip_ws(F.regexp_replace(t, '"', "")))
+
+
+def first_flight_code(unquoted: Column) -> Column:
+    """First candidate made of letters and digits but not only digits, joined to the next one.
+
+    ``unquoted`` is the output of :func:`flight_code_candidates` (a column reference).
+    """
     idx = F.sequence(F.lit(0), F.size(unquoted) - 1)
     hits = F.filter(
         idx,

@@ -84,15 +84,23 @@ def offer_tokens(offers: DataFrame) -> DataFrame:
     return O.offer_tokens(offers)
 
 
-def offer_fields(year_min: int = 2024, year_max: int = 2025) -> dict[str, Column]:
+def offer_helpers(year_min: int = 2024, year_max: int = 2025) -> dict[str, Column]:
+    """Arrays several fields read: computed once per offer, then referenced."""
+    return {
+        "_ys": O.year_positions(F.col("L1"), year_min, year_max),
+        "_codes": O.flight_code_candidates(F.col("L3")),
+    }
+
+
+def offer_fields() -> dict[str, Column]:
     l0, l1, l2, l3, l4 = (F.col(f"L{n}") for n in range(5))
-    ys = O.year_positions(l1, year_min, year_max)
+    ys = F.col("_ys")
     fields: dict[str, Column] = {}
     fields.update(O.route_fields(l0))
     fields.update(O.fare_fields(l1))
-    fields.update(O.date_fields(l1, year_min, year_max))
+    fields.update(O.date_fields(l1, ys))
     fields["first_flight"] = O.first_leg(l2)
-    fields["first_flight_code"] = O.first_flight_code(l3)
+    fields["first_flight_code"] = O.first_flight_code(F.col("_codes"))
     fields["last_flight_code"] = O.last_flight_code(l3, l4)
     fields.update(O.leg_times(l3))
     fields["reject_reason"] = O.reject_reason(l0, l1, l2, l3, ys)
@@ -101,8 +109,8 @@ def offer_fields(year_min: int = 2024, year_max: int = 2025) -> dict[str, Column
 
 def extract_offers(parsed: DataFrame, year_min: int = 2024, year_max: int = 2025, keep: list[str] | None = None) -> DataFrame:
     """The twelve offer fields of every parsed offer and, for unreadable offers, a reject_reason."""
-    lv = parsed
-    f = offer_fields(year_min, year_max)
+    lv = parsed.withColumns(offer_helpers(year_min, year_max))
+    f = offer_fields()
     return lv.select(
         *OFFER_COLUMNS[:2], *[f[c].alias(c) for c in OFFER_COLUMNS[2:]], f["reject_reason"].alias("reject_reason"),
         *(keep or []),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelens.functions.dates import parse_date_list
+from farelens.functions.dates import with_parsed_dates
 from farelens.functions.text import is_missing
 from farelens.session import sized_broadcast
 
@@ -48,9 +48,7 @@ def with_flight_id(raw: DataFrame) -> DataFrame:
 
 def with_timestamps(df: DataFrame) -> DataFrame:
     """Parse the departure and arrival date lists into timestamps in place."""
-    return df.withColumn("departure_date", parse_date_list(F.col("departure_date"))).withColumn(
-        "arrival_date", parse_date_list(F.col("arrival_date"))
-    )
+    return with_parsed_dates(df, ["departure_date", "arrival_date"])
 
 
 def dedup_quotes(df: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:

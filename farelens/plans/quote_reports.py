@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelens.functions.dates import parse_date_list
+from farelens.functions.dates import with_parsed_dates
 from farelens.operators import quotes as Q
 from farelens.operators import savings as S
 from farelens.plans import features as FE
@@ -30,7 +30,8 @@ def parse_timestamps(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct date list text of raw_quotes and the timestamp it stands for."""
     raw = Tables(spark, root).raw_quotes
     texts = raw.select(F.col("departure_date").alias("text")).union(raw.select(F.col("arrival_date").alias("text")))
-    return texts.where(F.col("text").isNotNull()).distinct().select("text", parse_date_list(F.col("text")).alias("ts"))
+    distinct = texts.where(F.col("text").isNotNull()).distinct()
+    return with_parsed_dates(distinct.withColumn("ts", F.col("text")), ["ts"])
 
 
 def dedup_quotes(spark: SparkSession, root: str) -> DataFrame:
