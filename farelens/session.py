@@ -54,3 +54,14 @@ def checkpointed_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS
     saved = df.checkpoint(eager=True)
     n = saved.count()
     return F.broadcast(saved) if n <= max_rows else saved
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input read in fewer splits than the cluster has cores.
+
+    Large inputs arrive in many splits and pass through untouched. A small input
+    stored as one row group is read by one task; spreading it round-robin lets the
+    row-local parsing that follows use every core.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
