@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.functions import offers as O
-from farelens.session import sized_broadcast
+from farelens.session import cpu_partitioned, sized_broadcast
 
 LOCALE_CLASS = "twocKe"
 
@@ -36,7 +36,9 @@ def latest_save(saves: DataFrame, payload: str) -> DataFrame:
     row per map task.
     """
     best = F.max(F.struct("capture_seq", "captured_at", payload)).alias("_b")
-    g = saves.groupBy("capture_key").agg(best, F.count(F.lit(1)).alias("n_saves"))
+    # Responses are parsed right after this step: keep the shuffle's partition count
+    # so parsing is spread over tasks even when the payload bytes are few.
+    g = cpu_partitioned(saves, "capture_key").groupBy("capture_key").agg(best, F.count(F.lit(1)).alias("n_saves"))
     return g.select(
         "capture_key",
         F.col("_b.capture_seq").alias("capture_seq"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from farelens.operators import quotes as Q
 from farelens.operators import savings as S
-from farelens.session import checkpointed_broadcast, fresh_work_path, spread_small_input
+from farelens.session import checkpointed_broadcast, cpu_partitioned, fresh_work_path, spread_small_input
 from farelens.sources.tables import Tables, read_table
 
 PREFIX = ["batch_id", "_jkey"]
@@ -58,7 +58,7 @@ def keyed_quotes(raw: DataFrame) -> DataFrame:
     """Raw rows with flight key, parsed dates, journey keys and _jkey, partitioned on it."""
     q = Q.with_journey_keys(Q.with_timestamps(Q.with_flight_id(spread_small_input(raw))))
     q = q.withColumn("_jkey", F.coalesce(F.col("journey_id"), F.col("flight_id")))
-    return q.repartition(*PREFIX)
+    return cpu_partitioned(q, *PREFIX)
 
 
 def valid_quotes(raw: DataFrame, min_price: float = Q.MIN_PRICE) -> DataFrame:

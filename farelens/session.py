@@ -64,4 +64,23 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     row-local parsing that follows use every core.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    # Hash on every column: deterministic on retry without the sort that a
+    # round-robin repartition needs.
+    return df.repartition(target, F.xxhash64(*df.columns))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def cpu_partitioned(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition on ``keys`` into exactly ``spark.sql.shuffle.partitions`` parts.
+
+    For CPU-heavy stages (parsing, many windows) whose bytes are few: adaptive
+    execution sizes partitions by bytes and would merge them into one task, while
+    an explicit count is kept. Downstream operators grouped on a superset of
+    ``keys`` reuse this partitioning without another exchange.
+    """
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys)
