@@ -212,6 +212,164 @@ FROM advice_requests a
 LEFT JOIN (SELECT DISTINCT key, value FROM label_maps WHERE map_name = 'reverse_country_mapper') m ON m.key = a.country
 """
 
+_CONVERTED = f"""
+WITH v AS ({DROP_INVALID_QUOTES})
+SELECT v.*, b.query_date, b.rate_set, r.rate, v.ticket_price * r.rate AS price_in_usd,
+       {_ts('v.departure_date')} AS departure_ts, {_ts('v.arrival_date')} AS arrival_ts
+FROM v JOIN batch_config b ON v.batch_id = b.batch_id
+       JOIN fx_rates r ON r.rate_set = b.rate_set AND r.currency = v.detected_currency
+"""
+
+ATTACH_BATCH_CONTEXT = f"""
+SELECT {_KEY}, query_date, rate_set FROM ({_CONVERTED}) c
+"""
+
+CONVERT_TO_USD = f"""
+SELECT {_KEY}, detected_currency, rate, price_in_usd FROM ({_CONVERTED}) c
+"""
+
+COMMUTE_TIME = f"""
+SELECT {_KEY}, departure_ts, arrival_ts, date_diff('second', departure_ts, arrival_ts) / 60.0 AS commute_time
+FROM ({_CONVERTED}) c
+"""
+
+DAYS_UNTIL_DEPARTURE = f"""
+SELECT {_KEY}, query_date, departure_ts,
+       CAST(floor(date_diff('second', query_date, departure_ts) / 86400.0) AS BIGINT) AS days_until_departure
+FROM ({_CONVERTED}) c
+"""
+
+FILTER_COUNTRY_COVERAGE = f"""
+SELECT {_KEY}, flightid_in_countries_count FROM ({CLEAN_QUOTES}) c
+"""
+
+JOURNEY_KEYS = _STATS + f"""
+SELECT {_KEY}, departure_date_day, arrival_date_day, journey_route, journey_id FROM l
+"""
+
+_JOURNEY = """
+, j AS (
+  SELECT *,
+         CASE WHEN journey_id IS NOT NULL THEN max(price_in_usd) OVER (PARTITION BY batch_id, journey_id) END AS max_j,
+         CASE WHEN journey_id IS NOT NULL THEN min(price_in_usd) OVER (PARTITION BY batch_id, journey_id) END AS min_j,
+         CASE WHEN journey_id IS NOT NULL THEN max(price_in_usd) OVER (PARTITION BY batch_id, journey_id, detected_country) END AS max_jc,
+         CASE WHEN journey_id IS NOT NULL THEN min(price_in_usd) OVER (PARTITION BY batch_id, journey_id, detected_country) END AS min_jc
+  FROM l
+)
+"""
+
+JOURNEY_PRICE_STATS = _STATS + _JOURNEY + f"""
+SELECT {_KEY}, journey_id, max_j AS max_price_journeyid, min_j AS min_price_journeyid, max_j - min_j AS max_abs_diff_journeyid,
+       (max_j - min_j) / min_j * 100 AS max_rel_diff_journey, price_in_usd - min_j AS abs_diff_to_min_price_journeyid,
+       (price_in_usd / min_j - 1) * 100 AS rel_diff_to_min_price_journeyid,
+       CASE WHEN max_j = min_j THEN NULL ELSE ((price_in_usd / min_j - 1) * 100) / ((max_j - min_j) / min_j * 100) END
+         AS rel_price_score_journeyid
+FROM j
+"""
+
+JOURNEY_COUNTRY_PRICE_STATS = _STATS + _JOURNEY + f"""
+SELECT {_KEY}, max_jc AS max_journey_same_country, min_jc AS min_journey_same_country,
+       max_jc - min_jc AS max_abs_diff_peridgroup_journey_same_country,
+       (max_jc - min_jc) / min_jc * 100 AS max_rel_diff_peridgroup_journey_same_country,
+       min_jc - min_j AS price_diff_loc_to_glob_journey_min, (min_jc - min_j) / min_j * 100 AS rel_price_diff_loc_to_glob_journey_min
+FROM j
+"""
+
+CHEAPEST_COUNTRY_JOURNEY = _STATS + _JOURNEY + """
+SELECT batch_id, journey_id, min(min_j) AS min_price_journeyid,
+       min(CASE WHEN price_in_usd = min_j THEN detected_country END) AS cheapest_location_journey
+FROM j WHERE journey_id IS NOT NULL GROUP BY batch_id, journey_id
+"""
+
+_GRAINS = """
+, gg AS (
+  SELECT batch_id, 'journey' AS grain, journey_id AS group_key, detected_country, premium, label FROM l WHERE journey_id IS NOT NULL
+  UNION ALL
+  SELECT batch_id, 'route', journey_route, detected_country, premium, label FROM l WHERE journey_route IS NOT NULL
+),
+gr AS (
+  SELECT *, row_number() OVER (PARTITION BY batch_id, grain, group_key, detected_country ORDER BY premium) AS rn,
+         count(*) OVER (PARTITION BY batch_id, grain, group_key, detected_country) AS n
+  FROM gg
+),
+gs AS (
+  SELECT batch_id, grain, group_key, detected_country, count(*) AS n_rows, avg(premium) AS mean_savings,
+         median(premium) AS median_savings,
+         avg(premium) FILTER (WHERE rn > CASE WHEN n >= 10 THEN floor(0.1 * n) ELSE 0 END
+                              AND rn <= n - CASE WHEN n >= 10 THEN floor(0.1 * n) ELSE 0 END) AS trimmed_mean_savings
+  FROM gr GROUP BY ALL
+)
+"""
+
+_GROUP_COLS = "batch_id, grain, group_key, detected_country, n_rows"
+
+MEAN_SAVINGS = _STATS + _GRAINS + f"SELECT {_GROUP_COLS}, mean_savings FROM gs"
+TRIMMED_MEAN_SAVINGS = _STATS + _GRAINS + f"SELECT {_GROUP_COLS}, trimmed_mean_savings FROM gs"
+MEDIAN_SAVINGS = _STATS + _GRAINS + f"SELECT {_GROUP_COLS}, median_savings FROM gs"
+LOG_SAVINGS = _STATS + _GRAINS + f"""
+SELECT {_GROUP_COLS}, ln(1 + CASE WHEN grain = 'journey' THEN mean_savings ELSE trimmed_mean_savings END) AS log_savings FROM gs
+"""
+
+NORMALIZED_SAVINGS = _STATS + _GRAINS + f"""
+SELECT l.batch_id, l.flight_id, l.detected_country, l.detected_language, l.ticket_price,
+       CASE WHEN a.mean_savings IS NOT NULL AND b.median_savings IS NOT NULL THEN (a.mean_savings + b.median_savings) / 2
+            ELSE coalesce(a.mean_savings, b.median_savings) END AS normalized_mean_savings
+FROM l
+LEFT JOIN gs a ON a.grain = 'journey' AND a.batch_id = l.batch_id AND a.group_key = l.journey_id AND a.detected_country = l.detected_country
+LEFT JOIN gs b ON b.grain = 'route' AND b.batch_id = l.batch_id AND b.group_key = l.journey_route AND b.detected_country = l.detected_country
+"""
+
+MODE_CHEAPEST_JOURNEY = _STATS + """
+, m AS (SELECT batch_id, journey_id, detected_country, label, count(*) AS c FROM l WHERE journey_id IS NOT NULL GROUP BY ALL)
+SELECT batch_id, journey_id, detected_country, sum(c) AS n_rows,
+       arg_min(label, (-c, label)) AS mode_cheapest_location_journeyid, max(c) AS mode_count
+FROM m GROUP BY ALL
+"""
+
+CHEAPEST_COUNTRY_WINS = _STATS + """
+, s AS (SELECT DISTINCT batch_id, flight_id, detected_country, label FROM l)
+SELECT batch_id, detected_country, count(*) AS n_flights, count(*) FILTER (WHERE label = detected_country) AS n_wins,
+       count(*) FILTER (WHERE label = detected_country) / count(*) AS win_share
+FROM s GROUP BY ALL
+"""
+
+CLEANING_REPORT = f"""
+WITH r AS (SELECT batch_id, count(*) AS n FROM raw_quotes GROUP BY ALL),
+d AS (SELECT batch_id, count(*) AS n FROM ({DEDUP_QUOTES}) x GROUP BY ALL),
+v AS (SELECT batch_id, count(*) AS n, count(DISTINCT flight_id) AS f FROM ({DROP_INVALID_QUOTES}) x GROUP BY ALL),
+c AS (SELECT batch_id, count(*) AS n, count(DISTINCT flight_id) AS f FROM ({CLEAN_QUOTES}) x GROUP BY ALL)
+SELECT r.batch_id, r.n AS n_raw, coalesce(d.n, 0) AS n_after_dedup, coalesce(v.n, 0) AS n_after_invalid,
+       coalesce(c.n, 0) AS n_after_coverage, coalesce(v.f, 0) AS n_flights_before_coverage, coalesce(c.f, 0) AS n_flights_after_coverage
+FROM r LEFT JOIN d USING (batch_id) LEFT JOIN v USING (batch_id) LEFT JOIN c USING (batch_id)
+"""
+
+SAVINGS_BY_LEAD_TIME = _STATS + """
+SELECT detected_country, CAST(floor(days_until_departure / 7) AS BIGINT) AS lead_week, count(*) AS n_rows,
+       avg(premium) AS mean_savings, median(premium) AS median_savings
+FROM l WHERE days_until_departure IS NOT NULL GROUP BY ALL
+"""
+
+COUNTRY_PRICE_INDEX = _STATS + """
+, c AS (
+  SELECT detected_country, count(*) AS n_quotes, count(DISTINCT (batch_id, flight_id)) AS n_flights,
+         avg(CASE WHEN premium = 0 THEN 1.0 ELSE 0.0 END) AS share_at_min, avg(premium) AS mean_savings,
+         median(premium) AS median_savings
+  FROM l GROUP BY ALL
+)
+SELECT *, rank() OVER (ORDER BY mean_savings) AS rank FROM c
+"""
+
+VALIDATE_REQUESTS = """
+WITH a AS (SELECT CAST(max(query_date) AS DATE) AS as_of FROM batch_config)
+SELECT r.request_id,
+       CASE WHEN r.departure_date IS NULL OR r.return_date IS NULL THEN 'missing_date'
+            WHEN r.departure_date < a.as_of THEN 'past_departure'
+            WHEN r.return_date < r.departure_date THEN 'return_before_departure' ELSE 'ok' END AS status,
+       CASE WHEN r.departure_date IS NOT NULL AND r.return_date IS NOT NULL AND r.departure_date >= a.as_of
+                 AND r.return_date >= r.departure_date THEN CAST(r.departure_date - a.as_of AS INTEGER) END AS lead_days
+FROM advice_requests r, a
+"""
+
 ORACLES: dict[str, str] = {
     "flight_id": FLIGHT_ID,
     "parse_timestamps": PARSE_TIMESTAMPS,
@@ -229,4 +387,24 @@ ORACLES: dict[str, str] = {
     "batch_rates": BATCH_RATES,
     "resolve_airports": RESOLVE_AIRPORTS,
     "translate_countries": TRANSLATE_COUNTRIES,
+    "attach_batch_context": ATTACH_BATCH_CONTEXT,
+    "convert_to_usd": CONVERT_TO_USD,
+    "commute_time": COMMUTE_TIME,
+    "days_until_departure": DAYS_UNTIL_DEPARTURE,
+    "filter_country_coverage": FILTER_COUNTRY_COVERAGE,
+    "journey_keys": JOURNEY_KEYS,
+    "journey_price_stats": JOURNEY_PRICE_STATS,
+    "journey_country_price_stats": JOURNEY_COUNTRY_PRICE_STATS,
+    "cheapest_country_journey": CHEAPEST_COUNTRY_JOURNEY,
+    "mean_savings": MEAN_SAVINGS,
+    "trimmed_mean_savings": TRIMMED_MEAN_SAVINGS,
+    "median_savings": MEDIAN_SAVINGS,
+    "log_savings": LOG_SAVINGS,
+    "normalized_savings": NORMALIZED_SAVINGS,
+    "mode_cheapest_journey": MODE_CHEAPEST_JOURNEY,
+    "cheapest_country_wins": CHEAPEST_COUNTRY_WINS,
+    "cleaning_report": CLEANING_REPORT,
+    "savings_by_lead_time": SAVINGS_BY_LEAD_TIME,
+    "country_price_index": COUNTRY_PRICE_INDEX,
+    "validate_requests": VALIDATE_REQUESTS,
 }
