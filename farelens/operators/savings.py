@@ -155,30 +155,90 @@ def add_journey_country_savings(
     ).drop("_rn", "_n", "_lc")
 
 
+RANK_BUCKETS = 256
+
+
 def rank_summary(
-    counts: DataFrame, keys: list[str], value: str, weight: str = "cnt", trim: float = TRIM
+    rows: DataFrame, keys: list[str], value: str, trim: float = TRIM, buckets: int = RANK_BUCKETS
 ) -> DataFrame:
-    """Exact n, median and trimmed mean per group from (keys, value, weight) rows.
+    """Exact n, mean, median and trimmed mean of ``value`` per group, for groups of any size.
+
+    Nothing sorts a whole group in one task, so a group holding a large share of
+    all rows stays spread out:
 
-    ``counts`` holds one row per distinct value of a group with its multiplicity,
-    so hot groups arrive pre-aggregated. A running total over the sorted distinct
-    values gives each value's rank range [lo, hi]; the median takes the values at
-    the middle ranks and the trimmed mean weights each value by the overlap of its
-    rank range with ranks k+1 .. n-k.
+    1. distinct values are counted per group (combined map-side);
+    2. a mergeable quantile sketch per group gives ``buckets`` - 1 cut points, and
+       every distinct value falls into the value range between two cuts;
+    3. bucket sizes and sums (a small table) give each bucket's rank range;
+    4. buckets wholly inside the kept ranks k+1 .. n-k add their sums; only the few
+       buckets holding a median rank or a trim boundary are ranked value by value.
+
+    The trimmed mean drops floor(trim x n) values from each end (none below 10
+    values); the median averages the two middle values for an even count.
     """
-    w = Window.partitionBy(*keys)
-    wo = w.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    c = counts.withColumn("_hi", F.sum(weight).over(wo)).withColumn("_n", F.sum(weight).over(w))
-    hi, lo, n = F.col("_hi"), F.col("_hi") - F.col(weight) + 1, F.col("_n")
+    v = F.col(value)
+    counts = rows.where(v.isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    fracs = [i / buckets for i in range(1, buckets)]
+    cuts = rows.where(v.isNotNull()).groupBy(*keys).agg(
+        F.percentile_approx(value, fracs, 10_000).alias("_cuts")
+    )
+    binned = counts.join(cuts, keys).select(
+        *keys, value, "_c", F.size(F.filter("_cuts", lambda c: c < v)).alias("_b")
+    )
+    per_bucket = binned.groupBy(*keys, "_b").agg(
+        F.sum("_c").alias("_bn"), F.sum(v * F.col("_c")).alias("_bs")
+    )
+    wb = Window.partitionBy(*keys)
+    wbo = wb.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranged = per_bucket.withColumn("_hi", F.sum("_bn").over(wbo)).withColumn("_n", F.sum("_bn").over(wb))
+    n, hi = F.col("_n"), F.col("_hi")
+    lo = hi - F.col("_bn") + 1
     k = trim_count(n, trim)
+    t_lo, t_hi = k + 1, n - k
     m1, m2 = F.floor((n + 1) / 2), F.floor(n / 2) + 1
-    ov = F.greatest(F.lit(0), F.least(hi, n - k) - F.greatest(lo, k + 1) + 1)
-    v = F.col(value)
-    return c.groupBy(*keys).agg(
+
+    def holds(r):
+        return (lo <= r) & (r <= hi)
+
+    ranged = ranged.withColumns(
+        {
+            "_lo": lo,
+            "_edge": holds(t_lo) | holds(t_hi) | holds(m1) | holds(m2),
+            "_full": (lo >= t_lo) & (hi <= t_hi) & ~(holds(t_lo) | holds(t_hi)),
+        }
+    )
+    totals = ranged.groupBy(*keys).agg(
         F.first("_n").alias("n_rows"),
-        (F.sum(v * F.col(weight)) / F.first("_n")).alias("mean"),
-        ((F.max(F.when((lo <= m1) & (m1 <= hi), v)) + F.max(F.when((lo <= m2) & (m2 <= hi), v))) / 2).alias("median"),
-        (F.sum(v * ov) / F.sum(ov)).alias("trimmed_mean"),
+        (F.sum("_bs") / F.first("_n")).alias("mean"),
+        F.sum(F.when(F.col("_full"), F.col("_bs")).otherwise(F.lit(0.0))).alias("_full_sum"),
+    )
+    edges = ranged.where("_edge").select(*keys, "_b", "_lo", "_n")
+    exact = binned.join(edges, [*keys, "_b"])
+    wv = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    exact = exact.withColumn("_vhi", F.col("_lo") - 1 + F.sum("_c").over(wv))
+    vhi = F.col("_vhi")
+    vlo = vhi - F.col("_c") + 1
+    ek = trim_count(F.col("_n"), trim)
+    e_lo, e_hi = ek + 1, F.col("_n") - ek
+    em1, em2 = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
+    in_edge_bucket = (F.col("_lo") <= e_lo) & (e_lo <= F.col("_lo") - 1 + F.sum("_c").over(Window.partitionBy(*keys, "_b")))
+    in_edge_bucket = in_edge_bucket | (
+        (F.col("_lo") <= e_hi) & (e_hi <= F.col("_lo") - 1 + F.sum("_c").over(Window.partitionBy(*keys, "_b")))
+    )
+    overlap = F.greatest(F.lit(0), F.least(vhi, e_hi) - F.greatest(vlo, e_lo) + 1)
+    parts = exact.withColumn("_trim_edge", in_edge_bucket).groupBy(*keys).agg(
+        F.sum(F.when(F.col("_trim_edge"), v * overlap).otherwise(F.lit(0.0))).alias("_edge_sum"),
+        F.max(F.when((vlo <= em1) & (em1 <= vhi), v)).alias("_m1"),
+        F.max(F.when((vlo <= em2) & (em2 <= vhi), v)).alias("_m2"),
+    )
+    out = totals.join(parts, keys)
+    kept = F.col("n_rows") - 2 * trim_count(F.col("n_rows"), trim)
+    return out.select(
+        *keys,
+        "n_rows",
+        "mean",
+        ((F.col("_m1") + F.col("_m2")) / 2).alias("median"),
+        ((F.col("_full_sum") + F.col("_edge_sum")) / kept).alias("trimmed_mean"),
     )
 
 
@@ -195,6 +255,5 @@ def route_country_stats(df: DataFrame, trim: float = TRIM) -> DataFrame:
     labels = q.groupBy(*keys, LABEL).agg(F.count(F.lit(1)).alias("cnt"))
     mode = labels.groupBy(*keys).agg(F.min(F.struct((-F.col("cnt")).alias("c"), F.col(LABEL).alias("l"))).alias("_m"))
     mode = mode.select(*keys, F.col("_m.l").alias("mode_label"), (-F.col("_m.c")).alias("mode_count"))
-    values = q.groupBy(*keys, PREMIUM).agg(F.count(F.lit(1)).alias("cnt"))
-    ranks = rank_summary(values, keys, PREMIUM, "cnt", trim).withColumnRenamed("mean", "mean_savings")
+    ranks = rank_summary(q, keys, PREMIUM, trim).withColumnRenamed("mean", "mean_savings")
     return ranks.join(mode, keys)

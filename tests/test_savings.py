@@ -29,10 +29,9 @@ def test_cheapest_flight_threshold(spark):
 
 
 def test_rank_summary_examples(spark):
-    def summary(values):
+    def summary(values, buckets=S.RANK_BUCKETS):
         df = spark.createDataFrame([("g", float(v)) for v in values], "g string, v double")
-        counts = df.groupBy("g", "v").agg(F.count(F.lit(1)).alias("cnt"))
-        return S.rank_summary(counts, ["g"], "v", "cnt").first()
+        return S.rank_summary(df, ["g"], "v", buckets=buckets).first()
 
     r = summary(list(range(9)) + [100])
     assert round(r["mean"], 9) == 13.6
@@ -63,3 +62,29 @@ def test_mode_ties_go_to_smallest_label(spark):
     q = spark.createDataFrame(rows, f"batch_id string, journey_route string, detected_country string, {S.LABEL} string, {S.PREMIUM} double")
     r = S.route_country_stats(q).first()
     assert (r["mode_label"], r["mode_count"], r["n_rows"]) == ("a", 2, 5)
+
+
+def test_rank_summary_matches_brute_force_with_few_buckets(spark):
+    """Made-up groups: one large with many repeats, a small one and one below 10 rows."""
+    import random
+    import statistics
+
+    rnd = random.Random(7)
+    groups = {
+        "big": [float(rnd.randint(0, 300)) for _ in range(5000)] + [1000.0] * 50,
+        "mid": [rnd.random() * 10 for _ in range(57)],
+        "tiny": [3.0, 1.0, 2.0],
+    }
+    rows = [(g, v) for g, vals in groups.items() for v in vals]
+    df = spark.createDataFrame(rows, "g string, v double")
+    for buckets in (4, 256):
+        got = {r["g"]: r for r in S.rank_summary(df, ["g"], "v", buckets=buckets).collect()}
+        for g, vals in groups.items():
+            xs = sorted(vals)
+            n = len(xs)
+            k = int(0.1 * n) if n >= 10 else 0
+            kept = xs[k:n - k]
+            assert got[g]["n_rows"] == n
+            assert abs(got[g]["median"] - statistics.median(xs)) < 1e-9
+            assert abs(got[g]["trimmed_mean"] - sum(kept) / len(kept)) < 1e-9
+            assert abs(got[g]["mean"] - sum(xs) / n) < 1e-9
