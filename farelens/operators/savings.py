@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens import SENTINEL
+from farelens.session import materialize, sized_broadcast
 
 P = "price_in_usd"
 PREMIUM = "rel_diff_to_min_price_flightid"
@@ -155,35 +156,73 @@ def add_journey_country_savings(
     ).drop("_rn", "_n", "_lc")
 
 
+def _rank_summary_sorted(counts: DataFrame, keys: list[str], value: str, weight: str, trim: float) -> DataFrame:
+    """Rank statistics from one running total per group over its sorted distinct values.
+
+    Used when every group is below the bucketing bound, so each sort is bounded.
+    """
+    w = Window.partitionBy(*keys)
+    wo = w.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    c = counts.withColumn("_hi", F.sum(weight).over(wo)).withColumn("_n", F.sum(weight).over(w))
+    hi, lo, n = F.col("_hi"), F.col("_hi") - F.col(weight) + 1, F.col("_n")
+    k = trim_count(n, trim)
+    m1, m2 = F.floor((n + 1) / 2), F.floor(n / 2) + 1
+    ov = F.greatest(F.lit(0), F.least(hi, n - k) - F.greatest(lo, k + 1) + 1)
+    v = F.col(value)
+    return c.groupBy(*keys).agg(
+        F.first("_n").alias("n_rows"),
+        (F.sum(v * F.col(weight)) / F.first("_n")).alias("mean"),
+        ((F.max(F.when((lo <= m1) & (m1 <= hi), v)) + F.max(F.when((lo <= m2) & (m2 <= hi), v))) / 2).alias("median"),
+        (F.sum(v * ov) / F.sum(ov)).alias("trimmed_mean"),
+    )
+
+
 RANK_BUCKETS = 256
+# Groups with more distinct values than this are split into value buckets.
+BUCKET_ABOVE = 50_000
 
 
 def rank_summary(
-    rows: DataFrame, keys: list[str], value: str, trim: float = TRIM, buckets: int = RANK_BUCKETS
+    counts: DataFrame, keys: list[str], value: str, weight: str = "cnt", trim: float = TRIM,
+    buckets: int = RANK_BUCKETS, bucket_above: int = BUCKET_ABOVE,
 ) -> DataFrame:
     """Exact n, mean, median and trimmed mean of ``value`` per group, for groups of any size.
 
     Nothing sorts a whole group in one task, so a group holding a large share of
     all rows stays spread out:
 
-    1. distinct values are counted per group (combined map-side);
-    2. a mergeable quantile sketch per group gives ``buckets`` - 1 cut points, and
-       every distinct value falls into the value range between two cuts;
+    1. ``counts`` holds one row per distinct value of a group and its multiplicity
+       ``weight`` (build it with a map-side combined count);
+    2. when some group has more than ``bucket_above`` distinct values, such groups get ``buckets`` - 1 cut
+       points from a mergeable quantile sketch, and every value falls into the range
+       between two cuts (smaller groups are one bucket);
     3. bucket sizes and sums (a small table) give each bucket's rank range;
     4. buckets wholly inside the kept ranks k+1 .. n-k add their sums; only the few
        buckets holding a median rank or a trim boundary are ranked value by value.
 
+    When every group is below the bound, one running total per group over its
+    sorted distinct values gives the same result with fewer stages.
+
     The trimmed mean drops floor(trim x n) values from each end (none below 10
     values); the median averages the two middle values for an even count.
     """
     v = F.col(value)
-    counts = rows.where(v.isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    counts = counts.where(v.isNotNull()).select(*keys, value, F.col(weight).alias("_c"))
     fracs = [i / buckets for i in range(1, buckets)]
-    cuts = rows.where(v.isNotNull()).groupBy(*keys).agg(
+    sizes = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d"))
+    # Few groups can exceed the bound, so the list of large groups is a small table.
+    large_groups = sizes.where(F.col("_d") > bucket_above).select(*keys)
+    if large_groups.limit(1).count() == 0:
+        return _rank_summary_sorted(counts, keys, value, "_c", trim)
+    large = sized_broadcast(large_groups)
+    cuts = counts.join(large, keys).groupBy(*keys).agg(
         F.percentile_approx(value, fracs, 10_000).alias("_cuts")
     )
-    binned = counts.join(cuts, keys).select(
-        *keys, value, "_c", F.size(F.filter("_cuts", lambda c: c < v)).alias("_b")
+    binned = counts.join(sized_broadcast(cuts), keys, "left").select(
+        *keys, value, "_c",
+        F.when(F.col("_cuts").isNull(), F.lit(0))
+        .otherwise(F.size(F.filter("_cuts", lambda c: c < v)))
+        .alias("_b"),
     )
     per_bucket = binned.groupBy(*keys, "_b").agg(
         F.sum("_c").alias("_bn"), F.sum(v * F.col("_c")).alias("_bs")
@@ -252,8 +291,12 @@ def route_country_stats(df: DataFrame, trim: float = TRIM) -> DataFrame:
     """
     keys = ["batch_id", "journey_route", "detected_country"]
     q = df.where(F.col("journey_route").isNotNull())
-    labels = q.groupBy(*keys, LABEL).agg(F.count(F.lit(1)).alias("cnt"))
+    # One combined count per (group, premium, label), written once to the checkpoint
+    # folder; every part below reads it instead of recomputing the quote-grain windows.
+    base = materialize(q.groupBy(*keys, PREMIUM, LABEL).agg(F.count(F.lit(1)).alias("cnt")))
+    labels = base.groupBy(*keys, LABEL).agg(F.sum("cnt").alias("cnt"))
     mode = labels.groupBy(*keys).agg(F.min(F.struct((-F.col("cnt")).alias("c"), F.col(LABEL).alias("l"))).alias("_m"))
     mode = mode.select(*keys, F.col("_m.l").alias("mode_label"), (-F.col("_m.c")).alias("mode_count"))
-    ranks = rank_summary(q, keys, PREMIUM, trim).withColumnRenamed("mean", "mean_savings")
+    values = base.groupBy(*keys, PREMIUM).agg(F.sum("cnt").alias("cnt"))
+    ranks = rank_summary(values, keys, PREMIUM, "cnt", trim).withColumnRenamed("mean", "mean_savings")
     return ranks.join(mode, keys)

@@ -15,6 +15,7 @@ from farelens.functions.dates import with_parsed_dates
 from farelens.operators import quotes as Q
 from farelens.operators import savings as S
 from farelens.plans import features as FE
+from farelens.session import materialize
 from farelens.sources.tables import Tables
 
 KEY = Q.QUOTE_KEY
@@ -283,7 +284,8 @@ def savings_by_lead_time(spark: SparkSession, root: str) -> DataFrame:
     q = _premiums(spark, root).where(F.col("days_until_departure").isNotNull())
     q = q.withColumn("lead_week", F.floor(F.col("days_until_departure") / F.lit(7)).cast("bigint"))
     keys = ["detected_country", "lead_week"]
-    r = S.rank_summary(q, keys, S.PREMIUM)
+    values = materialize(q.groupBy(*keys, S.PREMIUM).agg(F.count(F.lit(1)).alias("cnt")))
+    r = S.rank_summary(values, keys, S.PREMIUM, "cnt")
     return r.select(*keys, "n_rows", F.col("mean").alias("mean_savings"), F.col("median").alias("median_savings"))
 
 
@@ -295,7 +297,8 @@ def country_price_index(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("batch_id", "flight_id").alias("n_flights"),
         F.avg(F.when(F.col(S.PREMIUM) == 0, 1.0).otherwise(0.0)).alias("share_at_min"),
     )
-    r = S.rank_summary(q, ["detected_country"], S.PREMIUM).select(
+    values = materialize(q.groupBy("detected_country", S.PREMIUM).agg(F.count(F.lit(1)).alias("cnt")))
+    r = S.rank_summary(values, ["detected_country"], S.PREMIUM, "cnt").select(
         "detected_country", F.col("mean").alias("mean_savings"), F.col("median").alias("median_savings")
     )
     out = base.join(r, "detected_country")

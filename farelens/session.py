@@ -84,3 +84,13 @@ def cpu_partitioned(df: DataFrame, *keys: str) -> DataFrame:
     ``keys`` reuse this partitioning without another exchange.
     """
     return df.repartition(shuffle_partitions(df.sparkSession), *keys)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder now and continue from the written copy.
+
+    For an intermediate that several branches of a job read: it is computed once,
+    survives executor loss, and cuts the lineage behind it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -31,7 +31,8 @@ def test_cheapest_flight_threshold(spark):
 def test_rank_summary_examples(spark):
     def summary(values, buckets=S.RANK_BUCKETS):
         df = spark.createDataFrame([("g", float(v)) for v in values], "g string, v double")
-        return S.rank_summary(df, ["g"], "v", buckets=buckets).first()
+        counts = df.groupBy("g", "v").agg(F.count(F.lit(1)).alias("cnt"))
+        return S.rank_summary(counts, ["g"], "v", "cnt", buckets=buckets).first()
 
     r = summary(list(range(9)) + [100])
     assert round(r["mean"], 9) == 13.6
@@ -77,8 +78,9 @@ def test_rank_summary_matches_brute_force_with_few_buckets(spark):
     }
     rows = [(g, v) for g, vals in groups.items() for v in vals]
     df = spark.createDataFrame(rows, "g string, v double")
-    for buckets in (4, 256):
-        got = {r["g"]: r for r in S.rank_summary(df, ["g"], "v", buckets=buckets).collect()}
+    for buckets in (4, 64):
+        counts = df.groupBy("g", "v").agg(F.count(F.lit(1)).alias("cnt"))
+        got = {r["g"]: r for r in S.rank_summary(counts, ["g"], "v", "cnt", buckets=buckets, bucket_above=20).collect()}
         for g, vals in groups.items():
             xs = sorted(vals)
             n = len(xs)
