@@ -33,19 +33,20 @@ def latest_save(saves: DataFrame, payload: str) -> DataFrame:
 
     captured_at is carried but never used to choose: clocks can run late. The
     max-of-struct aggregate combines map-side, so a key saved many times ships one
-    row per map task.
+    row per map task. The latest rows are then spread over a fixed number of
+    partitions by key: parsing them is CPU-bound, and partitions sized by bytes
+    would put all the parsing of a small table into one task.
     """
     best = F.max(F.struct("capture_seq", "captured_at", payload)).alias("_b")
-    # Responses are parsed right after this step: keep the shuffle's partition count
-    # so parsing is spread over tasks even when the payload bytes are few.
-    g = cpu_partitioned(saves, "capture_key").groupBy("capture_key").agg(best, F.count(F.lit(1)).alias("n_saves"))
-    return g.select(
+    g = saves.groupBy("capture_key").agg(best, F.count(F.lit(1)).alias("n_saves"))
+    latest = g.select(
         "capture_key",
         F.col("_b.capture_seq").alias("capture_seq"),
         F.col("_b.captured_at").alias("captured_at"),
         F.col(f"_b.{payload}").alias(payload),
         "n_saves",
     )
+    return cpu_partitioned(latest, "capture_key")
 
 
 def latest_capture(capture_log: DataFrame) -> DataFrame:
