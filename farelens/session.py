@@ -13,7 +13,9 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 def work_root(spark: SparkSession) -> str:
     """Shared folder named by ``spark.checkpoint.dir``; outputs and checkpoints go there."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    # Prefer the configured folder itself: the context's checkpoint folder is a
+    # per-application subfolder, and saved models must outlive the application.
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     return root.rstrip("/")
