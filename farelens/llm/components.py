@@ -57,12 +57,19 @@ def _similar(percent: int) -> Callable:
     return F.arrow_udf(compare, "boolean")
 
 
-def link(met: DataFrame, stored: Callable[[DataFrame], DataFrame], percent: int, tables: RunTables) -> DataFrame:
+def link(
+    met: DataFrame,
+    stored: Callable[[DataFrame], DataFrame],
+    percent: int,
+    tables: RunTables,
+    possible: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
+) -> DataFrame:
     """Components of sets with a Jaccard similarity of ``percent`` or more: ``node, component``.
 
     ``met`` has ``key, set_id, size``; only sets under the same key are compared. ``stored``
     gets a table of ``set_id`` and returns at least these sets as ``set_id, shingles``: sorted
-    64-bit hashes.
+    64-bit hashes. ``possible`` may take away pairs ``a, b`` that surely aren't similar, before
+    their sets are moved.
 
     Of the sets under one key, the first is compared with all others, then eight, then 64 and
     so on, but never sets that are in one component by then. This ends when each key's sets
@@ -79,7 +86,7 @@ def link(met: DataFrame, stored: Callable[[DataFrame], DataFrame], percent: int,
         pivots = ranked.where(F.col("rank") <= first).select("key", F.struct("rank", "set_id", "size", "component").alias("pivot"))
         pairs = ranked.join(pivots, "key").where("rank > pivot.rank AND component <> pivot.component")
         pairs = pairs.where(100 * F.least("size", "pivot.size") >= percent * F.greatest("size", "pivot.size"))
-        pairs = tables.save(pairs.select(F.col("pivot.set_id").alias("a"), F.col("set_id").alias("b")).distinct())
+        pairs = tables.save(possible(pairs.select(F.col("pivot.set_id").alias("a"), F.col("set_id").alias("b")).distinct()))
         sets = stored(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct())
         sets = tables.save(sets.dropDuplicates(["set_id"]))
         both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
