@@ -35,7 +35,7 @@ PERCENT = 75
 BAND = 1.4  # size ratio within a band
 SMALL = 24  # up to this size, segments meet without one of their shingles
 SAMPLE = 16  # common shingles are looked for in one document of so many
-SAMPLED_COPIES = 8
+SAMPLED_COPIES = 3
 PROFILE = 256
 COMMON = 500_000  # common shingles known to the tasks, at most; the rest only cost more
 
@@ -63,7 +63,7 @@ def keys(shingles: np.ndarray, common: Lookup) -> np.ndarray:
         partner = size * 100 // PERCENT if band == own else most
         needed = differing(size, partner) + 1
         limit = differing(most, most * 100 // PERCENT) + 1
-        segments = (limit + 1) // 2 if most <= SMALL else max(limit, -(-most * 2 // 3))
+        segments = (limit + 1) // 2 if most <= SMALL else max(limit, most * 4 // 3)
         segment = ((shingles >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
         starts = np.concatenate([[0], np.flatnonzero(segment[1:] != segment[:-1]) + 1])
         sums = np.add.reduceat(contents, starts)
