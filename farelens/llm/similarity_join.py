@@ -10,9 +10,8 @@ skipped on both sides alike, so no pair is lost; a set with too few others takes
 Small sets would have nearly empty segments. They use half as many, each also without any one
 of its shingles: then some segment differs in one shingle at most and still meets.
 
-Sets that meet are first compared by their profiles, the numbers of shingles in each of
-``PROFILE`` parts of the universe: two sets differ in at least as many shingles as their
-profiles do. Those that remain are compared in full. Texts with the same set count as one set throughout.
+Sets that meet are first compared by small sketches, then in full. Texts with the same set
+count as one set throughout.
 """
 
 from __future__ import annotations
@@ -26,17 +25,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.llm.components import link
+from farelens.llm.components import link, sketch
 from farelens.llm.tables import RunTables, documents
 from farelens.llm.words import Lookup, mix, shingle_set, split_words, text_blocks
 
 SHINGLE = 5
 PERCENT = 75
-BAND = 1.4  # size ratio within a band
+BAND = 8.0  # size ratio within a band
 SMALL = 24  # up to this size, segments meet without one of their shingles
 SAMPLE = 16  # common shingles are looked for in one document of so many
 SAMPLED_COPIES = 3
-PROFILE = 256
 COMMON = 500_000  # common shingles known to the tasks, at most; the rest only cost more
 
 # Smallest set size of each band.
@@ -95,22 +93,12 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(shingles)))[0].astype(np.int64))
 
 
-def _profile(shingles: np.ndarray) -> bytes:
-    counts = np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=PROFILE)
-    return np.minimum(counts, 255).astype(np.uint8).tobytes()
-
-
 def _describe(texts: pa.Array) -> pa.Array:
-    found = [(len(s), _set_id(s), _profile(s)) if len(s) else (0, None, None) for s in _sets(texts)]
-    kinds = {"n_shingles": pa.int64(), "set_id": pa.int64(), "profile": pa.binary()}
+    found = [(len(s), _set_id(s), sketch(s)) if len(s) else (0, None, None) for s in _sets(texts)]
+    kinds = {"n_shingles": pa.int64(), "set_id": pa.int64(), "sketch": pa.list_(pa.int64())}
     return pa.StructArray.from_arrays([pa.array([f[k] for f in found], kind) for k, kind in enumerate(kinds.values())], names=list(kinds))
 
 
-def _may_link(a: pa.Array, b: pa.Array, size_a: pa.Array, size_b: pa.Array) -> pa.Array:
-    x, y = (np.frombuffer(b"".join(side.to_pylist()), np.uint8).reshape(-1, PROFILE).astype(np.int16) for side in (a, b))
-    return pa.array(np.abs(x - y).sum(axis=1) <= differing(size_a.to_numpy(), size_b.to_numpy()))
-
-
 def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         shingles, counts = np.unique(np.concatenate([*_sets(batch.column(0)), np.empty(0, np.uint64)]), return_counts=True)
@@ -163,13 +151,8 @@ def similar_sets(docs: DataFrame, described: DataFrame, tables: RunTables) -> Da
         texts = docs.select("doc_id", "text").join(holders, "doc_id", "left_semi").select("text")
         return texts.mapInArrow(_stored_sets, "set_id bigint, shingles binary")
 
-    profiles = described.select("set_id", "profile", "n_shingles").dropDuplicates(["set_id"])
-
-    def possible(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(profiles.toDF("a", "of_a", "size_a"), "a").join(profiles.toDF("b", "of_b", "size_b"), "b")
-        return both.where(F.arrow_udf(_may_link, "boolean")("of_a", "of_b", "size_a", "size_b")).select("a", "b")
-
-    return link(met, stored, PERCENT, tables, possible)
+    sketches = described.where("set_id IS NOT NULL").select("set_id", F.col("n_shingles").alias("size"), "sketch").dropDuplicates(["set_id"])
+    return link(met, stored, sketches, PERCENT, tables)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -179,7 +162,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     followed from text to text. Null texts and texts without words have no shingles and no links.
     """
     tables = RunTables(docs.sparkSession, "similarity")
-    described = docs.select("doc_id", F.arrow_udf(_describe, "struct<n_shingles:bigint,set_id:bigint,profile:binary>")("text").alias("d"))
+    described = docs.select("doc_id", F.arrow_udf(_describe, "struct<n_shingles:bigint,set_id:bigint,sketch:array<bigint>>")("text").alias("d"))
     described = tables.save(described.select("doc_id", "d.*"))
     labels = similar_sets(docs, described, tables)
     found = described.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
