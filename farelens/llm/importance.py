@@ -23,6 +23,8 @@ from farelens.llm.words import ngrams, split_words, text_blocks
 BITS = 17  # 2**BITS hash buckets
 LABELLED = 20_000  # good documents that the target model learns from, at most
 RANK_ACCURACY = 100_000  # the cut's rank is right to one part in this
+CHANCE = 3.0  # a bucket counts only if the two models differ by more than so many standard deviations
+KEPT_GOOD = 0.98
 NOISE_SEED = 17
 
 COUNTS = "bucket int, n_all bigint, n_target bigint"
@@ -51,6 +53,12 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
 
 
+def _good(held_out: bool) -> Column:
+    """Good documents to learn from, or the fifth of them that sets the size of the sample."""
+    fifth = F.pmod(F.xxhash64("doc_id", F.lit(NOISE_SEED + 1)), F.lit(5)) == 0
+    return (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0) & (fifth if held_out else ~fifth)
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """Log ratio of target to overall probability for each bucket.
 
@@ -58,7 +66,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     ``quality = 1`` and not toxic: all, or ``LABELLED`` of them chosen by hash.
     """
     good = (
-        labels.where((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0) & F.col("doc_id").isNotNull())
+        labels.where(_good(False) & F.col("doc_id").isNotNull())
         .select("doc_id").distinct()
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED)
         .withColumn("target", F.lit(True))
@@ -66,11 +74,11 @@ def fit(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     marked = docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left")
     parts = marked.select("text", F.coalesce("target", F.lit(False)).alias("target")).mapInArrow(_count, COUNTS)
     counts = parts.groupBy("bucket").agg(F.sum("n_all").alias("n_all"), F.sum("n_target").alias("n_target")).toPandas()
-    everything, target = np.ones(1 << BITS), np.zeros(1 << BITS)
-    everything[counts["bucket"]] += counts["n_all"]
-    target[counts["bucket"]] = counts["n_target"]
-    prior = everything / everything.sum()
-    return np.log((target + prior * len(prior)) / (target.sum() + len(prior)) / prior)
+    everything, target = np.zeros(1 << BITS), np.zeros(1 << BITS)
+    everything[counts["bucket"]], target[counts["bucket"]] = counts["n_all"], counts["n_target"]
+    expected = everything * target.sum() / max(everything.sum(), 1)
+    differs = np.abs(target - expected) > CHANCE * np.sqrt(expected + 1)
+    return np.where(differs, np.log((target + 0.5) / (expected + 0.5)), 0.0)
 
 
 def _log_importance(ratios: Broadcast) -> Column:
@@ -85,13 +93,12 @@ def _log_importance(ratios: Broadcast) -> Column:
     return F.arrow_udf(weigh, "double").asNondeterministic()("text")
 
 
-def weigh(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def weigh(docs: DataFrame, ratios: Broadcast) -> DataFrame:
     """Add each document's ``log_importance`` and its sampling key ``importance_rank_key``.
 
-    Texts without words, null ones included, have the importance 0 and come last. Without
-    labels all other texts weigh the same. Columns of these two names are replaced.
+    Texts without words, null ones included, have the importance 0 and come last. Columns of
+    these two names are replaced.
     """
-    ratios = docs.sparkSession.sparkContext.broadcast(fit(docs, labels))
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(NOISE_SEED)), 11) + 0.5) / 2.0**53
     return docs.withColumn("log_importance", _log_importance(ratios)).withColumn(
         "importance_rank_key", F.col("log_importance") - F.log(-F.log(uniform))
@@ -101,14 +108,16 @@ def weigh(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def resample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``log_importance`` and ``kept``: whether the document is in the sample.
 
-    The sample's share of all documents is the share of ``quality = 1`` among labelled ones;
-    without any labels all texts with words are kept. Equal keys fall on the same side.
+    The sample is the ``k`` documents with the largest keys, with ``k`` just large enough that
+    ``KEPT_GOOD`` of good documents that the model did not learn from are among them; without
+    such labels all texts with words are kept. Equal keys fall on the same side.
     """
-    share = labels.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]
-    weighed = weigh(docs, labels)
-    cut = weighed.agg(F.percentile_approx("importance_rank_key", 1 - (1.0 if share is None else share), RANK_ACCURACY)).first()[0]
-    kept = (F.col("importance_rank_key") >= F.lit(cut)) & (F.col("log_importance") > float("-inf"))
-    return weighed.withColumn("kept", F.coalesce(kept, F.lit(False))).drop("importance_rank_key")
+    ratios = docs.sparkSession.sparkContext.broadcast(fit(docs, labels))
+    good = docs.select("doc_id", "text").join(labels.where(_good(True)).select("doc_id"), "doc_id", "left_semi")
+    keys = weigh(good, ratios).where(F.col("log_importance") > float("-inf"))
+    cut = keys.agg(F.percentile_approx("importance_rank_key", 1 - KEPT_GOOD, RANK_ACCURACY)).first()[0]
+    kept = (F.col("importance_rank_key") >= F.lit(float("-inf") if cut is None else cut)) & (F.col("log_importance") > float("-inf"))
+    return weigh(docs, ratios).withColumn("kept", F.coalesce(kept, F.lit(False))).drop("importance_rank_key")
 
 
 def quality_sample(spark: SparkSession, root: str) -> DataFrame:
