@@ -30,6 +30,7 @@ OFFER_MARKER = '[\\"'
 LEVELS = 5
 
 _ESCAPE = re.compile(r"\\(u[0-9a-fA-F]{4}|[\s\S])")
+_HALF = re.compile("[\ud800-\udfff]")
 _CHUNK = re.compile(r"[^\[\],]*[\[\],]|[^\[\],]+\Z")
 
 
@@ -44,9 +45,11 @@ def unescape_once(text: str) -> str:
     """Remove one level of backslash escaping.
 
     ``\\X`` gives ``X``; ``\\uXXXX`` gives that code point and ``\\n`` a newline.
-    Everything else, UTF-8 included, is kept.
+    Everything else, UTF-8 included, is kept. Two escaped halves of a surrogate pair give
+    one character, a lone half U+FFFD.
     """
-    return _ESCAPE.sub(_unescape_one, text)
+    out = _ESCAPE.sub(_unescape_one, text)
+    return out.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace") if _HALF.search(out) else out
 
 
 def split_offers(body: str) -> list[str]:

@@ -25,5 +25,5 @@ def is_missing(c: Column) -> Column:
 
 
 def plain_decimal(c: Column) -> Column:
-    """Parse text that is an optional minus, digits and at most one decimal point."""
-    return F.when(c.rlike(r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), c.try_cast("double"))
+    """Parse text that is an optional minus, digits and at most one decimal point with digits after it."""
+    return F.when(c.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), c.try_cast("double"))

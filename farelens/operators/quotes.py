@@ -60,7 +60,8 @@ def dedup_quotes(df: DataFrame, extra_keys: list[str] | None = None) -> DataFram
     """
     keys = QUOTE_KEY + list(extra_keys or [])
     rest = [c for c in df.columns if c not in keys]
-    pick = F.min(F.struct(F.col("detected_currency").isNull().alias("_nocur"), *[F.col(c) for c in rest]))
+    currency = F.col("detected_currency")
+    pick = F.min(F.struct(currency.isNull().alias("_nocur"), currency.alias("_cur"), *[F.col(c) for c in rest]))
     out = df.groupBy(*keys).agg(pick.alias("_row"))
     return out.select(*keys, *[F.col("_row")[c].alias(c) for c in rest]).select(*df.columns)
 
@@ -127,20 +128,22 @@ def attach_batch_context(df: DataFrame, batch_config: DataFrame) -> DataFrame:
 def convert_to_usd(df: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """price_in_usd = ticket_price x rate of (rate_set, detected_currency).
 
-    Rates are US dollars per unit. A surviving row with no rate fails the job;
-    the check sits inside price_in_usd so it cannot be pruned away.
+    Rates are US dollars per unit. A surviving row with no rate or several fails the job;
+    the check also sits inside detected_country, which queries that read no price still read.
     """
     r = sized_broadcast(
-        fx_rates.select(F.col("rate_set").alias("_rs"), F.col("currency").alias("_cur"), F.col("rate").alias("_rate"))
+        fx_rates.groupBy(F.col("rate_set").alias("_rs"), F.col("currency").alias("_cur"))
+        .agg(F.min("rate").alias("_rate"), F.count("*").alias("_n"))
     )
     j = df.join(r, (df["rate_set"] == r["_rs"]) & (df["detected_currency"] == r["_cur"]), "left")
-    missing = F.raise_error(
-        F.concat(F.lit("no rate for "), F.col("detected_currency"), F.lit(" in "), F.col("rate_set"))
-    )
+    found = F.when(F.col("_n").isNull(), F.lit("no rate for ")).otherwise(F.lit("several rates for "))
+    wrong = F.raise_error(F.concat(found, F.coalesce("detected_currency", F.lit("null")), F.lit(" in "), F.col("rate_set")))
+    checked = lambda c: F.when(F.coalesce("_n", F.lit(0)) != 1, wrong).otherwise(F.col(c))
     return (
-        j.withColumn("rate", F.when(F.col("_rs").isNull(), missing).otherwise(F.col("_rate")))
+        j.withColumn("rate", checked("_rate"))
         .withColumn("price_in_usd", F.col("ticket_price") * F.col("rate"))
-        .drop("_rs", "_cur", "_rate")
+        .withColumns({c: checked(c) for c in df.columns if c == "detected_country"})
+        .drop("_rs", "_cur", "_rate", "_n")
     )
 
 

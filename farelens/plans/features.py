@@ -191,5 +191,7 @@ def refresh_batch_features(
     raw = read_table(spark, root, "raw_quotes").where(F.col("batch_id") == batch_id)
     t = Tables(spark, root)
     feats = features_from_tables(raw, t.batch_config, t.fx_rates)
-    write_features(feats, table_path)
-    return spark.read.parquet(table_path).where(F.col("batch_id") == batch_id).select(*FEATURE_COLUMNS)
+    # Written as one partition, so that a batch that has no rows any more loses its old ones.
+    part = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(batch_id)
+    feats.drop("batch_id").write.mode("overwrite").parquet(f"{table_path}/batch_id={part}")
+    return spark.read.schema(feats.schema).parquet(table_path).where(F.col("batch_id") == batch_id).select(*FEATURE_COLUMNS)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from farelens.operators import metrics as M
 from farelens.operators.quotes import QUOTE_KEY
 from farelens.plans import features as FE
-from farelens.session import ensure_checkpoint_dir, sized_broadcast, work_path
+from farelens.session import ensure_checkpoint_dir, path_exists, sized_broadcast, work_path
 from farelens.sources.tables import Tables
 
 CATEGORICAL = ["departure_airport_code", "destination_airport_code", "country"]
@@ -310,7 +310,8 @@ def train_models(
     train = tables.where(F.col("split") == "train").cache()
     test = tables.where(F.col("split") == "test")
     if cv_folds:
-        cv = split_train_test(train.drop("split"), seed=SEED, folds=cv_folds, test_share=0.0)
+        # Another seed than the hold-out split's, whose hashes leave some folds without train rows.
+        cv = split_train_test(train.drop("split"), seed=SEED + 1, folds=cv_folds, test_share=0.0)
         _cross_validate_rows(cv, cv_folds, regressor, classifier).write.mode("overwrite").parquet(f"{model_dir}/cv_scores")
     reg = fit_regressor(train, regressor)
     cls = fit_classifier(train, classifier)
@@ -377,11 +378,9 @@ def load_models(spark: SparkSession, root: str, model_dir: str | None = None) ->
     """Load both saved models, training and saving them first if absent."""
     model_dir = model_dir or default_model_dir(spark, root)
     paths = _model_paths(model_dir)
-    try:
-        return PipelineModel.load(paths["regressor"]), PipelineModel.load(paths["classifier"])
-    except Exception:
+    if not all(path_exists(spark, paths[model]) for model in ("regressor", "classifier")):
         train_models(spark, root, model_dir, cv_folds=0)
-        return PipelineModel.load(paths["regressor"]), PipelineModel.load(paths["classifier"])
+    return PipelineModel.load(paths["regressor"]), PipelineModel.load(paths["classifier"])
 
 
 def _class_score_counts(scored: DataFrame, labels: list[str]) -> DataFrame:

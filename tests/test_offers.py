@@ -15,6 +15,11 @@ def test_unescape_once_handles_pairs_left_to_right():
     assert O.unescape_once("end\\") == "end\\"
 
 
+def test_unescape_once_joins_surrogate_halves():
+    assert O.unescape_once(r"a\ud83d\ude42b") == "a🙂b"
+    assert O.unescape_once(r"\ud83d \ude42x") == "\ufffd \ufffdx"
+
+
 def test_split_offers_drops_first_and_last_piece():
     m = r"[\\\""
     body = f"head{m}one{m}two{m}tail"

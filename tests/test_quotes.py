@@ -108,3 +108,19 @@ def test_days_until_departure_floors(spark):
     )
     got = [r[0] for r in df.select(Q.days_between_floor(F.col("q"), F.col("d"))).collect()]
     assert got == [0, -1]
+
+
+def test_a_missing_or_repeated_rate_fails_without_reading_prices(spark):
+    rows = spark.createDataFrame([("R1", "EUR", 10.0, "X")], "rate_set string, detected_currency string, ticket_price double, detected_country string")
+    for rates in ([("R1", "USD", 2.0)], [("R1", "EUR", 2.0), ("R1", "EUR", 2.0)]):
+        converted = Q.convert_to_usd(rows, spark.createDataFrame(rates, SCHEMAS["fx_rates"]))
+        with pytest.raises(Exception, match="rate"):
+            converted.groupBy("detected_country").count().collect()
+
+
+def test_dedup_keeps_the_smallest_currency_whatever_the_other_columns(spark):
+    rows = [
+        {"batch_id": "B", "airline_code": None, "ticket_price": 10.0, "detected_currency": "USD"},
+        {"batch_id": "B", "airline_code": "NaN", "ticket_price": 10.0, "detected_currency": "EUR"},
+    ]
+    assert [r["detected_currency"] for r in Q.dedup_quotes(Q.with_flight_id(_raw(spark, rows))).collect()] == ["EUR"]
