@@ -133,7 +133,7 @@ def _sweep(sums: Restaurants, seed: int, sampled: bool) -> Callable:
             word_tables = seat(np.add.reduceat(tables, starts), pull, d[-1], rng)
             now = chance(tables, word_tables)
             here = (counts - d[contexts] * tables) / (STRENGTH + sums.customers[contexts]) + unseen[contexts] * now[of]
-            lists = lambda values, was: pa.ListArray.from_arrays(was.offsets, pa.array(values))
+            lists = lambda values, was: pa.ListArray.from_arrays(was.offsets, pa.array(values))
             new = {
                 "tables": lists(tables, _whole(batch.column("tables"))), "word_tables": pa.array(word_tables),
                 "chance": pa.array(batch.column("chance").to_numpy() + sampled * now),
@@ -264,7 +264,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
 def perplexity(scores: DataFrame) -> DataFrame:
     """Perplexity per token of the model and of word frequencies, held out and in training."""
-    of = lambda score: F.pow(F.lit(10.0), -F.sum(score) / F.sum("n_tokens"))
+    of = lambda score: F.pow(F.lit(10.0), -F.sum(score) / F.sum("n_tokens"))
     return scores.groupBy("held_out").agg(of("score").alias("perplexity"), of("base_score").alias("base_perplexity"))
 
 

@@ -49,7 +49,7 @@ CURRENT = Policy("2", tuple(RULES))
 def _repeated(windows: Column, size: int) -> Column:
     """Words covered by windows that occur twice or more; ``windows`` is sorted by hash, then position."""
     last = F.size(windows) - 1
-    same = lambda a, b: F.get(windows, a)["hash"] == F.get(windows, b)["hash"]
+    same = lambda a, b: F.get(windows, a)["hash"] == F.get(windows, b)["hash"]
     twice = F.filter(windows, lambda w, k: ((k > 0) & same(k - 1, k)) | ((k < last) & same(k + 1, k)))
     starts = F.array_sort(F.transform(twice, lambda w: w["at"]))
     none = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(-size).alias("end"))
@@ -78,7 +78,7 @@ def measure(docs: DataFrame) -> DataFrame:
         lines.alias("lines"),
     )
     size = REPEATED_WINDOW
-    window = lambda w, k: F.struct(
+    window = lambda w, k: F.struct(
         F.xxhash64(*[F.get("words", k + i) for i in range(size)]).alias("hash"), k.alias("at")
     )
     counted = words.select(
