@@ -34,7 +34,7 @@ FROM raw_quotes
 def _ts(text: str) -> str:
     """Timestamp from list text: 3, 4 or 5 parts, 'null' as 0, a non-integer fifth part as 0."""
     parts = f"list_transform(string_split(regexp_replace(trim({text}), '^\\[|\\]$', '', 'g'), ','), lambda x: trim(trim(x), ''''))"
-    el = lambda i: f"{parts}[{i}]"
+    el = lambda i: f"{parts}[{i}]"
     def num(i: int, lenient: bool = False) -> str:
         e = el(i)
         if lenient:
