@@ -128,22 +128,23 @@ def attach_batch_context(df: DataFrame, batch_config: DataFrame) -> DataFrame:
 def convert_to_usd(df: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """price_in_usd = ticket_price x rate of (rate_set, detected_currency).
 
-    Rates are US dollars per unit. A surviving row with no rate or several fails the job;
+    Rates are US dollars per unit. A surviving row with no rate fails the job, as do repeated rates;
     the check also sits inside detected_country, which queries that read no price still read.
     """
+    repeated = fx_rates.groupBy("rate_set", "currency").count().where("count > 1").first()
+    if repeated:
+        raise ValueError(f"several rates for {repeated['currency']} in {repeated['rate_set']}")
     r = sized_broadcast(
-        fx_rates.groupBy(F.col("rate_set").alias("_rs"), F.col("currency").alias("_cur"))
-        .agg(F.min("rate").alias("_rate"), F.count("*").alias("_n"))
+        fx_rates.select(F.col("rate_set").alias("_rs"), F.col("currency").alias("_cur"), F.col("rate").alias("_rate"))
     )
     j = df.join(r, (df["rate_set"] == r["_rs"]) & (df["detected_currency"] == r["_cur"]), "left")
-    found = F.when(F.col("_n").isNull(), F.lit("no rate for ")).otherwise(F.lit("several rates for "))
-    wrong = F.raise_error(F.concat(found, F.coalesce("detected_currency", F.lit("null")), F.lit(" in "), F.col("rate_set")))
-    checked = lambda c: F.when(F.coalesce("_n", F.lit(0)) != 1, wrong).otherwise(F.col(c))
+    missing = F.raise_error(F.concat(F.lit("no rate for "), F.coalesce("detected_currency", F.lit("null")), F.lit(" in "), F.col("rate_set")))
+    checked = lambda c: F.when(F.col("_rs").isNull(), missing).otherwise(F.col(c))
     return (
         j.withColumn("rate", checked("_rate"))
         .withColumn("price_in_usd", F.col("ticket_price") * F.col("rate"))
         .withColumns({c: checked(c) for c in df.columns if c == "detected_country"})
-        .drop("_rs", "_cur", "_rate", "_n")
+        .drop("_rs", "_cur", "_rate")
     )
 
 

@@ -113,8 +113,8 @@ def test_days_until_departure_floors(spark):
 def test_a_missing_or_repeated_rate_fails_without_reading_prices(spark):
     rows = spark.createDataFrame([("R1", "EUR", 10.0, "X")], "rate_set string, detected_currency string, ticket_price double, detected_country string")
     for rates in ([("R1", "USD", 2.0)], [("R1", "EUR", 2.0), ("R1", "EUR", 2.0)]):
-        converted = Q.convert_to_usd(rows, spark.createDataFrame(rates, SCHEMAS["fx_rates"]))
-        with pytest.raises(Exception, match="rate"):
+        with pytest.raises(Exception, match="rates? for EUR"):
+            converted = Q.convert_to_usd(rows, spark.createDataFrame(rates, SCHEMAS["fx_rates"]))
             converted.groupBy("detected_country").count().collect()
 
 
