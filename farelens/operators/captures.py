@@ -8,13 +8,12 @@ under the same key; the latest save (largest capture_seq) wins.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.functions import offers as O
-from farelens.session import cpu_partitioned, sized_broadcast
+from farelens.functions.pages import span_texts
+from farelens.session import cpu_partitioned
 
 LOCALE_CLASS = "twocKe"
 
@@ -60,10 +59,9 @@ def latest_page(capture_pages: DataFrame) -> DataFrame:
 def plan_captures(search_requests: DataFrame, vantage_points: DataFrame) -> DataFrame:
     """Every search paired with every active vantage point, and the key its capture is filed under.
 
-    The vantage table is a small, size-checked dimension, so the pairing is a
-    broadcast fan-out of each search by a bounded factor.
+    Every search fans out by the number of active vantage points, a small table.
     """
-    points = sized_broadcast(vantage_points.where(F.col("active")).select("vantage_code"))
+    points = vantage_points.where(F.col("active")).select("vantage_code")
     s = search_requests.crossJoin(points)
     key = F.concat(
         F.col("vantage_code"), F.lit("_"), F.col("departure"), F.lit("_to_"), F.col("destination"),
@@ -120,28 +118,16 @@ def extract_offers(parsed: DataFrame, year_min: int = 2024, year_max: int = 2025
     )
 
 
-def _decode_entities(c: Column) -> Column:
-    for ent, ch in [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'"), ("&nbsp;", " "), ("&amp;", "&")]:
-        c = F.replace(c, F.lit(ent), F.lit(ch))
-    return c
-
-
 def page_locale(latest_pages: DataFrame, locale_class: str = LOCALE_CLASS) -> DataFrame:
     """Language, country label and currency from the first three locale spans of each page.
 
     Inner tags are removed and entities decoded; the text is not trimmed. With
     fewer than three spans all three are null.
     """
-    cls = re.escape(locale_class)
-    pattern = (
-        r"(?is)<span\b[^>]*\bclass\s*=\s*[\"']\s*(?:[^\"']*\s)?" + cls + r"(?:\s[^\"']*)?[\"'][^>]*>(.*?)</span\s*>"
-    )
-    spans = F.transform(
-        F.regexp_extract_all(F.col("html"), F.lit(pattern), 1),
-        lambda s: _decode_entities(F.regexp_replace(s, r"<[^>]*>", "")),
-    )
+    pages = latest_pages.select("capture_key", span_texts("html", locale_class).alias("_spans"))
+    spans = F.col("_spans")
     n = F.size(spans)
-    return latest_pages.select(
+    return pages.select(
         "capture_key",
         *[F.when(n >= 3, F.get(spans, i)).alias(name) for i, name in enumerate(LOCALE_COLUMNS)],
         n.cast("int").alias("n_spans"),

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from farelens.functions.dates import with_parsed_dates
 from farelens.functions.text import is_missing
-from farelens.session import sized_broadcast
 
 QUOTE_KEY = ["batch_id", "flight_id", "detected_country", "detected_language", "ticket_price"]
 
@@ -78,26 +77,23 @@ def drop_invalid_quotes(df: DataFrame, min_price: float = MIN_PRICE) -> DataFram
     )
 
 
+def judged_rates(fx_rates: DataFrame) -> DataFrame:
+    """One row per (rate_set, currency) with its rate and, if it can't be used, the fault."""
+    rates = fx_rates.groupBy("rate_set", "currency").agg(F.count(F.lit(1)).alias("_n"), F.first("rate").alias("rate"))
+    rate = F.col("rate")
+    bad = rate.isNull() | F.isnan(rate) | (F.abs(rate) == float("inf")) | (rate <= 0)
+    return rates.withColumn("fault", F.when(F.col("_n") > 1, "duplicate rates").when(bad, "invalid rate")).drop("_n")
+
+
 def batch_rates(batch_config: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Every batch paired with every rate of its rate set, after checking the rates.
 
     Evaluating ``rate`` fails the job when a batch's rate set has no rates, when a
     (rate_set, currency) pair repeats, or when a rate is null, not finite or <= 0.
     """
-    rates = fx_rates.groupBy("rate_set", "currency").agg(
-        F.count(F.lit(1)).alias("_n"), F.first("rate").alias("_rate")
-    )
-    bad = (
-        F.col("_rate").isNull() | F.isnan("_rate")
-        | (F.abs(F.col("_rate")) == float("inf")) | (F.col("_rate") <= 0)
-    )
-    checked = rates.select(
-        "rate_set",
-        "currency",
-        F.when(F.col("_n") > 1, F.raise_error(F.concat(F.lit("duplicate rate for "), F.col("rate_set"), F.lit(" "), F.col("currency"))))
-        .when(bad, F.raise_error(F.concat(F.lit("invalid rate for "), F.col("rate_set"), F.lit(" "), F.col("currency"))))
-        .otherwise(F.col("_rate"))
-        .alias("rate"),
+    fault = F.concat("fault", F.lit(" for "), "rate_set", F.lit(" "), "currency")
+    checked = judged_rates(fx_rates).select(
+        "rate_set", "currency", F.when(F.col("fault").isNotNull(), F.raise_error(fault)).otherwise(F.col("rate")).alias("rate")
     )
     joined = batch_config.select("batch_id", "rate_set", "query_date").join(checked, "rate_set", "left")
     return joined.select(
@@ -113,10 +109,8 @@ def batch_rates(batch_config: DataFrame, fx_rates: DataFrame) -> DataFrame:
 
 def attach_batch_context(df: DataFrame, batch_config: DataFrame) -> DataFrame:
     """Add query_date and rate_set of each row's batch; an unknown batch fails the job."""
-    bc = sized_broadcast(
-        batch_config.select(
-            F.col("batch_id").alias("_bid"), F.col("query_date").alias("_qd"), F.col("rate_set").alias("_rs")
-        )
+    bc = batch_config.select(
+        F.col("batch_id").alias("_bid"), F.col("query_date").alias("_qd"), F.col("rate_set").alias("_rs")
     )
     j = df.join(bc, df["batch_id"] == bc["_bid"], "left")
     unknown = F.raise_error(F.concat(F.lit("unknown batch "), F.col("batch_id")))
@@ -128,23 +122,19 @@ def attach_batch_context(df: DataFrame, batch_config: DataFrame) -> DataFrame:
 def convert_to_usd(df: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """price_in_usd = ticket_price x rate of (rate_set, detected_currency).
 
-    Rates are US dollars per unit. A surviving row with no rate fails the job, as do repeated rates;
-    the check also sits inside detected_country, which queries that read no price still read.
+    Rates are US dollars per unit. A surviving row whose rate is missing, repeated or invalid fails
+    the job; the check also sits inside detected_country, which queries that read no price still read.
     """
-    repeated = fx_rates.groupBy("rate_set", "currency").count().where("count > 1").first()
-    if repeated:
-        raise ValueError(f"several rates for {repeated['currency']} in {repeated['rate_set']}")
-    r = sized_broadcast(
-        fx_rates.select(F.col("rate_set").alias("_rs"), F.col("currency").alias("_cur"), F.col("rate").alias("_rate"))
-    )
+    r = judged_rates(fx_rates).toDF("_rs", "_cur", "_rate", "_fault")
     j = df.join(r, (df["rate_set"] == r["_rs"]) & (df["detected_currency"] == r["_cur"]), "left")
-    missing = F.raise_error(F.concat(F.lit("no rate for "), F.coalesce("detected_currency", F.lit("null")), F.lit(" in "), F.col("rate_set")))
-    checked = lambda c: F.when(F.col("_rs").isNull(), missing).otherwise(F.col(c))
+    fault = F.when(F.col("_rs").isNull(), "no rate").otherwise(F.col("_fault"))
+    failure = F.raise_error(F.concat(fault, F.lit(" for "), F.coalesce("detected_currency", F.lit("null")), F.lit(" in "), F.col("rate_set")))
+    checked = lambda c: F.when(fault.isNotNull(), failure).otherwise(F.col(c))
     return (
         j.withColumn("rate", checked("_rate"))
         .withColumn("price_in_usd", F.col("ticket_price") * F.col("rate"))
         .withColumns({c: checked(c) for c in df.columns if c == "detected_country"})
-        .drop("_rs", "_cur", "_rate")
+        .drop("_rs", "_cur", "_rate", "_fault")
     )
 
 

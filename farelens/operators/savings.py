@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens import SENTINEL
-from farelens.session import materialize, sized_broadcast
 
 P = "price_in_usd"
 PREMIUM = "rel_diff_to_min_price_flightid"
@@ -156,147 +155,87 @@ def add_journey_country_savings(
     ).drop("_rn", "_n", "_lc")
 
 
-def _rank_summary_sorted(counts: DataFrame, keys: list[str], value: str, weight: str, trim: float) -> DataFrame:
-    """Rank statistics from one running total per group over its sorted distinct values.
-
-    Used when every group is below the bucketing bound, so each sort is bounded.
-    """
-    w = Window.partitionBy(*keys)
-    wo = w.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    c = counts.withColumn("_hi", F.sum(weight).over(wo)).withColumn("_n", F.sum(weight).over(w))
-    hi, lo, n = F.col("_hi"), F.col("_hi") - F.col(weight) + 1, F.col("_n")
-    k = trim_count(n, trim)
-    m1, m2 = F.floor((n + 1) / 2), F.floor(n / 2) + 1
-    ov = F.greatest(F.lit(0), F.least(hi, n - k) - F.greatest(lo, k + 1) + 1)
-    v = F.col(value)
-    return c.groupBy(*keys).agg(
-        F.first("_n").alias("n_rows"),
-        (F.sum(v * F.col(weight)) / F.first("_n")).alias("mean"),
-        ((F.max(F.when((lo <= m1) & (m1 <= hi), v)) + F.max(F.when((lo <= m2) & (m2 <= hi), v))) / 2).alias("median"),
-        (F.sum(v * ov) / F.sum(ov)).alias("trimmed_mean"),
-    )
-
-
-RANK_BUCKETS = 256
-# Groups with more distinct values than this are split into value buckets.
-BUCKET_ABOVE = 50_000
+RESOLUTION = 64  # value ranges for each factor of e
 
 
 def rank_summary(
-    counts: DataFrame, keys: list[str], value: str, weight: str = "cnt", trim: float = TRIM,
-    buckets: int = RANK_BUCKETS, bucket_above: int = BUCKET_ABOVE,
+    counts: DataFrame, keys: list[str], value: str, weight: str = "cnt", trim: float = TRIM, resolution: int = RESOLUTION
 ) -> DataFrame:
     """Exact n, mean, median and trimmed mean of ``value`` per group, for groups of any size.
 
-    Nothing sorts a whole group in one task, so a group holding a large share of
-    all rows stays spread out:
-
-    1. ``counts`` holds one row per distinct value of a group and its multiplicity
-       ``weight`` (build it with a map-side combined count);
-    2. when some group has more than ``bucket_above`` distinct values, such groups get ``buckets`` - 1 cut
-       points from a mergeable quantile sketch, and every value falls into the range
-       between two cuts (smaller groups are one bucket);
-    3. bucket sizes and sums (a small table) give each bucket's rank range;
-    4. buckets wholly inside the kept ranks k+1 .. n-k add their sums; only the few
-       buckets holding a median rank or a trim boundary are ranked value by value.
-
-    When every group is below the bound, one running total per group over its
-    sorted distinct values gives the same result with fewer stages.
+    ``counts`` holds one row per distinct value of a group and its multiplicity ``weight``;
+    it is read twice. Values fall into ranges of a logarithmic scale. The ranges' sizes and sums
+    (a small table) tell which ranks each range holds. Ranges wholly inside the kept ranks add
+    their sums; only those with a median rank or a trim boundary are ranked value by value. So
+    no task sorts a whole group.
 
     The trimmed mean drops floor(trim x n) values from each end (none below 10
     values); the median averages the two middle values for an even count.
     """
-    v = F.col(value)
-    counts = counts.where(v.isNotNull()).select(*keys, value, F.col(weight).alias("_c"))
-    fracs = [i / buckets for i in range(1, buckets)]
-    sizes = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d"))
-    # Few groups can exceed the bound, so the list of large groups is a small table.
-    large_groups = sizes.where(F.col("_d") > bucket_above).select(*keys)
-    if large_groups.limit(1).count() == 0:
-        return _rank_summary_sorted(counts, keys, value, "_c", trim)
-    large = sized_broadcast(large_groups)
-    cuts = counts.join(large, keys).groupBy(*keys).agg(
-        F.percentile_approx(value, fracs, 10_000).alias("_cuts")
-    )
-    binned = counts.join(sized_broadcast(cuts), keys, "left").select(
-        *keys, value, "_c",
-        F.when(F.col("_cuts").isNull(), F.lit(0))
-        .otherwise(F.size(F.filter("_cuts", lambda c: c < v)))
-        .alias("_b"),
-    )
-    per_bucket = binned.groupBy(*keys, "_b").agg(
-        F.sum("_c").alias("_bn"), F.sum(v * F.col("_c")).alias("_bs")
-    )
-    wb = Window.partitionBy(*keys)
-    wbo = wb.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranged = per_bucket.withColumn("_hi", F.sum("_bn").over(wbo)).withColumn("_n", F.sum("_bn").over(wb))
-    n, hi = F.col("_n"), F.col("_hi")
-    lo = hi - F.col("_bn") + 1
+    v, c, n = F.col("_v"), F.col("_c"), F.col("_n")
+    lo, hi = F.col("_lo"), F.col("_hi")
     k = trim_count(n, trim)
-    t_lo, t_hi = k + 1, n - k
-    m1, m2 = F.floor((n + 1) / 2), F.floor(n / 2) + 1
-
-    def holds(r):
-        return (lo <= r) & (r <= hi)
-
-    ranged = ranged.withColumns(
-        {
-            "_lo": lo,
-            "_edge": holds(t_lo) | holds(t_hi) | holds(m1) | holds(m2),
-            "_full": (lo >= t_lo) & (hi <= t_hi) & ~(holds(t_lo) | holds(t_hi)),
-        }
-    )
-    totals = ranged.groupBy(*keys).agg(
+    middle, next_middle = F.floor((n + 1) / 2), F.floor(n / 2) + 1
+    counts = counts.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"), F.col(weight).alias("_c"))
+    counts = counts.withColumn("_range", F.floor(F.signum(v) * F.log1p(F.abs(v)) * resolution))
+
+    group = Window.partitionBy(*keys)
+    running = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = counts.groupBy(*keys, "_range").agg(F.sum("_c").alias("_size"), F.sum(v * c).alias("_sum"))
+    ranges = ranges.withColumns({"_hi": F.sum("_size").over(running), "_n": F.sum("_size").over(group)})
+    ranges = ranges.withColumn("_lo", hi - F.col("_size") + 1)
+    ranges = ranges.withColumn("_kept", (lo > k) & (hi <= n - k))
+    totals = ranges.groupBy(*keys).agg(
         F.first("_n").alias("n_rows"),
-        (F.sum("_bs") / F.first("_n")).alias("mean"),
-        F.sum(F.when(F.col("_full"), F.col("_bs")).otherwise(F.lit(0.0))).alias("_full_sum"),
-    )
-    edges = ranged.where("_edge").select(*keys, "_b", "_lo", "_n")
-    exact = binned.join(edges, [*keys, "_b"])
-    wv = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    exact = exact.withColumn("_vhi", F.col("_lo") - 1 + F.sum("_c").over(wv))
-    vhi = F.col("_vhi")
-    vlo = vhi - F.col("_c") + 1
-    ek = trim_count(F.col("_n"), trim)
-    e_lo, e_hi = ek + 1, F.col("_n") - ek
-    em1, em2 = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
-    in_edge_bucket = (F.col("_lo") <= e_lo) & (e_lo <= F.col("_lo") - 1 + F.sum("_c").over(Window.partitionBy(*keys, "_b")))
-    in_edge_bucket = in_edge_bucket | (
-        (F.col("_lo") <= e_hi) & (e_hi <= F.col("_lo") - 1 + F.sum("_c").over(Window.partitionBy(*keys, "_b")))
-    )
-    overlap = F.greatest(F.lit(0), F.least(vhi, e_hi) - F.greatest(vlo, e_lo) + 1)
-    parts = exact.withColumn("_trim_edge", in_edge_bucket).groupBy(*keys).agg(
-        F.sum(F.when(F.col("_trim_edge"), v * overlap).otherwise(F.lit(0.0))).alias("_edge_sum"),
-        F.max(F.when((vlo <= em1) & (em1 <= vhi), v)).alias("_m1"),
-        F.max(F.when((vlo <= em2) & (em2 <= vhi), v)).alias("_m2"),
-    )
-    out = totals.join(parts, keys)
-    kept = F.col("n_rows") - 2 * trim_count(F.col("n_rows"), trim)
-    return out.select(
+        (F.sum("_sum") / F.first("_n")).alias("mean"),
+        F.sum(F.when(F.col("_kept"), F.col("_sum")).otherwise(0.0)).alias("_inner"),
+    )
+
+    has_middle = middle.between(lo, hi) | next_middle.between(lo, hi)
+    cut = ~F.col("_kept") & (hi > k) & (lo <= n - k)
+    ranked = counts.join(ranges.where(has_middle | cut).select(*keys, "_range", "_lo", "_n", "_kept"), [*keys, "_range"])
+    running = Window.partitionBy(*keys, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = ranked.withColumn("_hi", lo - 1 + F.sum("_c").over(running)).withColumn("_lo", hi - c + 1)
+    kept = F.greatest(F.lit(0), F.least(hi, n - k) - F.greatest(lo, k + 1) + 1)
+    parts = ranked.groupBy(*keys).agg(
+        F.sum(F.when(F.col("_kept"), 0.0).otherwise(v * kept)).alias("_outer"),
+        F.max(F.when(middle.between(lo, hi), v)).alias("_middle"),
+        F.max(F.when(next_middle.between(lo, hi), v)).alias("_next"),
+    )
+    return totals.join(parts, keys).select(
         *keys,
         "n_rows",
         "mean",
-        ((F.col("_m1") + F.col("_m2")) / 2).alias("median"),
-        ((F.col("_full_sum") + F.col("_edge_sum")) / kept).alias("trimmed_mean"),
+        ((F.col("_middle") + F.col("_next")) / 2).alias("median"),
+        ((F.col("_inner") + F.col("_outer")) / (F.col("n_rows") - 2 * trim_count(F.col("n_rows"), trim))).alias("trimmed_mean"),
+    )
+
+
+ROUTE_KEYS = ["batch_id", "journey_route", "detected_country"]
+
+
+def route_country_modes(df: DataFrame) -> DataFrame:
+    """Per (batch_id, journey_route, detected_country): n_rows, mean premium, and the modal
+    flight label with its count.
+
+    Only a count and a sum per label are shuffled, however many quotes a route has.
+    """
+    labels = df.where(F.col("journey_route").isNotNull()).groupBy(*ROUTE_KEYS, LABEL).agg(
+        F.count(F.lit(1)).alias("_rows"), F.count(PREMIUM).alias("_n"), F.sum(PREMIUM).alias("_sum")
+    )
+    best = F.min(F.struct((-F.col("_rows")).alias("count"), F.col(LABEL).alias("label")))
+    groups = labels.groupBy(*ROUTE_KEYS).agg(F.sum("_n").alias("n_rows"), F.sum("_sum").alias("_sum"), best.alias("_best"))
+    return groups.where("n_rows > 0").select(
+        *ROUTE_KEYS, "n_rows", (F.col("_sum") / F.col("n_rows")).alias("mean_savings"),
+        F.col("_best.label").alias("mode_label"), (-F.col("_best.count")).alias("mode_count"),
     )
 
 
 def route_country_stats(df: DataFrame, trim: float = TRIM) -> DataFrame:
-    """Per (batch_id, journey_route, detected_country): n_rows, mean, trimmed mean and
-    exact median premium, and the modal flight label with its count.
+    """The columns of :func:`route_country_modes` with the trimmed mean and exact median premium.
 
-    Routes can be hot (one route may hold a large share of rows), so every part is
-    a partial/final aggregation: label counts and distinct-premium counts are
-    combined map-side before any shuffle, and no group is collected into a list.
+    ``df`` is read three times, so pass a stored table.
     """
-    keys = ["batch_id", "journey_route", "detected_country"]
-    q = df.where(F.col("journey_route").isNotNull())
-    # One combined count per (group, premium, label), written once to the checkpoint
-    # folder; every part below reads it instead of recomputing the quote-grain windows.
-    base = materialize(q.groupBy(*keys, PREMIUM, LABEL).agg(F.count(F.lit(1)).alias("cnt")))
-    labels = base.groupBy(*keys, LABEL).agg(F.sum("cnt").alias("cnt"))
-    mode = labels.groupBy(*keys).agg(F.min(F.struct((-F.col("cnt")).alias("c"), F.col(LABEL).alias("l"))).alias("_m"))
-    mode = mode.select(*keys, F.col("_m.l").alias("mode_label"), (-F.col("_m.c")).alias("mode_count"))
-    values = base.groupBy(*keys, PREMIUM).agg(F.sum("cnt").alias("cnt"))
-    ranks = rank_summary(values, keys, PREMIUM, "cnt", trim).withColumnRenamed("mean", "mean_savings")
-    return ranks.join(mode, keys)
+    values = df.where(F.col("journey_route").isNotNull()).groupBy(*ROUTE_KEYS, PREMIUM).agg(F.count(F.lit(1)).alias("cnt"))
+    ranks = rank_summary(values, ROUTE_KEYS, PREMIUM, "cnt", trim).drop("n_rows", "mean")
+    return route_country_modes(df).join(ranks, ROUTE_KEYS)

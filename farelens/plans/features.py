@@ -7,8 +7,8 @@ Each batch is self-contained: every key includes batch_id.
 Physical shape: the raw rows are hash-partitioned once on (batch_id, _jkey),
 where _jkey is the journey id (or the flight id when the journey is unknown).
 Flights nest in journeys, so dedup, the coverage count and all flight, journey and
-journey x country windows reuse that one exchange. Route x country statistics are
-pre-aggregated and joined back, broadcast when their checked size allows.
+journey x country windows reuse that one exchange. Their result is stored once; route x
+country statistics are aggregated from it and joined back.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from farelens.operators import quotes as Q
 from farelens.operators import savings as S
-from farelens.session import checkpointed_broadcast, cpu_partitioned, fresh_work_path, spread_small_input
+from farelens.session import cpu_partitioned, fresh_work_path, stored
 from farelens.sources.tables import Tables, read_table
 
 PREFIX = ["batch_id", "_jkey"]
@@ -56,7 +56,7 @@ FEATURE_COLUMNS = CLEAN_COLUMNS + JOURNEY_COLUMNS + [
 
 def keyed_quotes(raw: DataFrame) -> DataFrame:
     """Raw rows with flight key, parsed dates, journey keys and _jkey, partitioned on it."""
-    q = Q.with_journey_keys(Q.with_timestamps(Q.with_flight_id(spread_small_input(raw))))
+    q = Q.with_journey_keys(Q.with_timestamps(Q.with_flight_id(raw)))
     q = q.withColumn("_jkey", F.coalesce(F.col("journey_id"), F.col("flight_id")))
     return cpu_partitioned(q, *PREFIX)
 
@@ -97,19 +97,17 @@ def quote_stats(prepared: DataFrame, threshold: float = S.SPREAD_THRESHOLD, trim
     return S.add_journey_country_savings(q, PREFIX, trim)
 
 
-def with_route_stats(stats: DataFrame, trim: float = S.TRIM, max_broadcast_rows: int | None = None) -> DataFrame:
+def with_route_stats(stats: DataFrame, trim: float = S.TRIM) -> DataFrame:
     """Join route x country statistics back to every quote (null for a null route)."""
-    keys = ["batch_id", "journey_route", "detected_country"]
+    stats = stored(stats, "quote-stats")
     route = S.route_country_stats(stats, trim).select(
-        *keys,
+        *S.ROUTE_KEYS,
         F.col("mean_savings").alias("average_savings_for_journey_route_in_detected_country"),
         F.col("mode_label").alias("mode_cheapest_location_journey"),
         F.col("trimmed_mean").alias("trimmed_mean_savings_for_journey_route_in_detected_country"),
         F.col("median").alias("median_savings_for_journey_route_country"),
     )
-    kwargs = {} if max_broadcast_rows is None else {"max_rows": max_broadcast_rows}
-    route = checkpointed_broadcast(route, **kwargs)
-    out = stats.join(route, keys, "left")
+    out = stats.join(route, S.ROUTE_KEYS, "left")
     a = F.col("mean_savings_for_journeyid_in_detected_country")
     b = F.col("median_savings_for_journey_route_country")
     return out.withColumns(

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from farelens.operators import metrics as M
 from farelens.operators.quotes import QUOTE_KEY
 from farelens.plans import features as FE
-from farelens.session import ensure_checkpoint_dir, path_exists, sized_broadcast, work_path
+from farelens.session import ensure_checkpoint_dir, path_exists, work_path
 from farelens.sources.tables import Tables
 
 CATEGORICAL = ["departure_airport_code", "destination_airport_code", "country"]
@@ -61,7 +61,7 @@ CLASSIFIER = ForestSettings(max_depth=9, min_instances_per_node=4, bootstrap=Fal
 
 def translate_labels(df: DataFrame, label_maps: DataFrame, column: str, out: str, map_name: str = "reverse_country_mapper") -> DataFrame:
     """Map a column through one label dictionary (exact match); a miss passes unchanged."""
-    m = sized_broadcast(
+    m = (
         label_maps.where(F.col("map_name") == map_name)
         .select(F.col("key").alias("_k"), F.col("value").alias("_v"))
         .dropDuplicates(["_k"])
@@ -112,7 +112,7 @@ def split_train_test(
     d = mt.withColumn("_u", unit_hash(unit, seed))
     if stratify:
         cuts = d.groupBy(stratify).agg(F.percentile_approx("_u", test_share, 100_000).alias("_cut"))
-        d = d.join(sized_broadcast(cuts), d[stratify].eqNullSafe(cuts[stratify]), "left").drop(cuts[stratify])
+        d = d.join(cuts, d[stratify].eqNullSafe(cuts[stratify]), "left").drop(cuts[stratify])
     else:
         d = d.withColumn("_cut", F.lit(test_share))
     test = F.col("_u") <= F.col("_cut")

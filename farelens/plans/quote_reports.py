@@ -15,7 +15,7 @@ from farelens.functions.dates import with_parsed_dates
 from farelens.operators import quotes as Q
 from farelens.operators import savings as S
 from farelens.plans import features as FE
-from farelens.session import materialize
+from farelens.session import stored
 from farelens.sources.tables import Tables
 
 KEY = Q.QUOTE_KEY
@@ -142,6 +142,12 @@ def cheapest_country_journey(spark: SparkSession, root: str) -> DataFrame:
     return g.select("batch_id", "journey_id", "min_price_journeyid", "cheapest_location_journey")
 
 
+JOURNEY_MEASURES = [
+    "mean_savings_for_journeyid_in_detected_country", "trimmed_mean_savings_for_journeyid_in_detected_country",
+    "median_savings_for_journeyid_country", "mode_cheapest_location_journeyid", "_jc_mode_count",
+]
+
+
 def _journey_groups(stats: DataFrame) -> DataFrame:
     """Journey x country statistics, one row per group (no shuffle: same partitioning)."""
     q = stats.where(F.col("journey_id").isNotNull())
@@ -157,6 +163,7 @@ def _journey_groups(stats: DataFrame) -> DataFrame:
 
 def savings_by_grain(stats: DataFrame) -> DataFrame:
     """Mean, trimmed mean, median and log savings per journey x country and route x country."""
+    stats = stored(stats.select(*FE.PREFIX, "journey_id", "journey_route", "detected_country", S.PREMIUM, S.LABEL, *JOURNEY_MEASURES), "premiums")
     j = _journey_groups(stats).select(
         "batch_id", F.lit("journey").alias("grain"), F.col("journey_id").alias("group_key"),
         "detected_country", "n_rows", "mean_savings", "trimmed_mean", "median",
@@ -193,7 +200,7 @@ def normalized_savings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mode_cheapest_route(spark: SparkSession, root: str) -> DataFrame:
-    r = S.route_country_stats(FE.stats_from_root(spark, root))
+    r = S.route_country_modes(_flight_labels(spark, root))
     return r.select(
         "batch_id", "journey_route", "detected_country", "n_rows",
         F.col("mode_label").alias("mode_cheapest_location_journey"), "mode_count",
@@ -210,7 +217,7 @@ def mode_cheapest_journey(spark: SparkSession, root: str) -> DataFrame:
 
 def route_country_savings(spark: SparkSession, root: str) -> DataFrame:
     """Per route and shopper country: which country is usually cheapest and the mean premium."""
-    r = S.route_country_stats(FE.stats_from_root(spark, root))
+    r = S.route_country_modes(_flight_labels(spark, root))
     return r.select(
         "batch_id", "journey_route", "detected_country", "n_rows",
         F.col("mode_label").alias("mode_cheapest_location_journey"), "mean_savings",
@@ -284,20 +291,20 @@ def savings_by_lead_time(spark: SparkSession, root: str) -> DataFrame:
     q = _premiums(spark, root).where(F.col("days_until_departure").isNotNull())
     q = q.withColumn("lead_week", F.floor(F.col("days_until_departure") / F.lit(7)).cast("bigint"))
     keys = ["detected_country", "lead_week"]
-    values = materialize(q.groupBy(*keys, S.PREMIUM).agg(F.count(F.lit(1)).alias("cnt")))
+    values = stored(q.groupBy(*keys, S.PREMIUM).agg(F.count(F.lit(1)).alias("cnt")), "lead-premiums")
     r = S.rank_summary(values, keys, S.PREMIUM, "cnt")
     return r.select(*keys, "n_rows", F.col("mean").alias("mean_savings"), F.col("median").alias("median_savings"))
 
 
 def country_price_index(spark: SparkSession, root: str) -> DataFrame:
     """Country labels ranked by mean premium over all batches (rank 1 = lowest)."""
-    q = _premiums(spark, root)
+    q = stored(_premiums(spark, root).select("batch_id", "flight_id", "detected_country", S.PREMIUM), "premiums")
     base = q.groupBy("detected_country").agg(
         F.count(F.lit(1)).alias("n_quotes"),
         F.count_distinct("batch_id", "flight_id").alias("n_flights"),
         F.avg(F.when(F.col(S.PREMIUM) == 0, 1.0).otherwise(0.0)).alias("share_at_min"),
     )
-    values = materialize(q.groupBy("detected_country", S.PREMIUM).agg(F.count(F.lit(1)).alias("cnt")))
+    values = q.groupBy("detected_country", S.PREMIUM).agg(F.count(F.lit(1)).alias("cnt"))
     r = S.rank_summary(values, ["detected_country"], S.PREMIUM, "cnt").select(
         "detected_country", F.col("mean").alias("mean_savings"), F.col("median").alias("median_savings")
     )

@@ -1,14 +1,10 @@
-"""Session helpers: the shared work folder and size-checked broadcasts."""
+"""Session helpers: the shared work folder, stored intermediates and partition counts."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest dimension (in rows) that is broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def work_root(spark: SparkSession) -> str:
@@ -41,43 +37,6 @@ def path_exists(spark: SparkSession, name: str) -> bool:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    Used for configuration and lookup tables. Counting a small table is a cheap
-    job; a table over the bound is joined by shuffle instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def checkpointed_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Materialize an aggregate reliably, then broadcast it if its size allows.
-
-    The aggregate is written to the checkpoint folder (it survives executor loss and
-    cuts its lineage), counted there, and broadcast only under ``max_rows``.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    saved = df.checkpoint(eager=True)
-    n = saved.count()
-    return F.broadcast(saved) if n <= max_rows else saved
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input read in fewer splits than the cluster has cores.
-
-    Large inputs arrive in many splits and pass through untouched. A small input
-    stored as one row group is read by one task; spreading it round-robin lets the
-    row-local parsing that follows use every core.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    # Hash on every column: deterministic on retry without the sort that a
-    # round-robin repartition needs.
-    return df.repartition(target, F.xxhash64(*df.columns))
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -93,11 +52,12 @@ def cpu_partitioned(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(shuffle_partitions(df.sparkSession), *keys)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder now and continue from the written copy.
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new work folder now and continue from the written copy.
 
-    For an intermediate that several branches of a job read: it is computed once,
-    survives executor loss, and cuts the lineage behind it.
+    For an intermediate that several branches of a job read: it is computed once, survives
+    lost executors, and each branch reads only its own columns.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

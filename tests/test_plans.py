@@ -18,8 +18,8 @@ def test_fine_grain_statistics_share_one_exchange(spark, data_dir):
     stats = FE.stats_from_root(spark, root)
     plan = _plan(stats)
     exchanges = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
-    # A one-split test input is first spread over the cores (hash of all columns).
-    keyed = [e for e in exchanges if not e.startswith("xxhash64(")]
+    # The rates have an exchange of their own, on (rate_set, currency).
+    keyed = [e for e in exchanges if not e.startswith("rate_set#")]
     # The raw quotes are partitioned once on (batch_id, _jkey); every window reuses it.
     assert len(keyed) == 1, exchanges
     assert "batch_id" in keyed[0] and "_jkey" in keyed[0]
@@ -42,3 +42,12 @@ def test_scan_prunes_columns_and_pushes_batch_filter(spark, data_dir):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(batch_id), EqualTo(batch_id,B240210)]" in plan
     assert "ReadSchema: struct<batch_id:string,ticket_price:double>" in plan
+
+
+def test_route_report_is_lazy_and_reads_quotes_once(spark, data_dir):
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("route-report", "build only")
+    plan = _plan(QR.route_country_savings(spark, f"{data_dir}/sf0.001"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not jobs.getJobIdsForGroup("route-report")
+    assert len(re.findall(r"FileScan parquet .*raw_quotes", plan)) == 1

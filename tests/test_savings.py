@@ -29,10 +29,10 @@ def test_cheapest_flight_threshold(spark):
 
 
 def test_rank_summary_examples(spark):
-    def summary(values, buckets=S.RANK_BUCKETS):
+    def summary(values):
         df = spark.createDataFrame([("g", float(v)) for v in values], "g string, v double")
         counts = df.groupBy("g", "v").agg(F.count(F.lit(1)).alias("cnt"))
-        return S.rank_summary(counts, ["g"], "v", "cnt", buckets=buckets).first()
+        return S.rank_summary(counts, ["g"], "v", "cnt").first()
 
     r = summary(list(range(9)) + [100])
     assert round(r["mean"], 9) == 13.6
@@ -65,7 +65,7 @@ def test_mode_ties_go_to_smallest_label(spark):
     assert (r["mode_label"], r["mode_count"], r["n_rows"]) == ("a", 2, 5)
 
 
-def test_rank_summary_matches_brute_force_with_few_buckets(spark):
+def test_rank_summary_matches_brute_force_with_wide_and_narrow_ranges(spark):
     """Made-up groups: one large with many repeats, a small one and one below 10 rows."""
     import random
     import statistics
@@ -75,12 +75,13 @@ def test_rank_summary_matches_brute_force_with_few_buckets(spark):
         "big": [float(rnd.randint(0, 300)) for _ in range(5000)] + [1000.0] * 50,
         "mid": [rnd.random() * 10 for _ in range(57)],
         "tiny": [3.0, 1.0, 2.0],
+        "signed": [rnd.gauss(0, 5) for _ in range(400)],
     }
     rows = [(g, v) for g, vals in groups.items() for v in vals]
     df = spark.createDataFrame(rows, "g string, v double")
-    for buckets in (4, 64):
+    for resolution in (1, 64):
         counts = df.groupBy("g", "v").agg(F.count(F.lit(1)).alias("cnt"))
-        got = {r["g"]: r for r in S.rank_summary(counts, ["g"], "v", "cnt", buckets=buckets, bucket_above=20).collect()}
+        got = {r["g"]: r for r in S.rank_summary(counts, ["g"], "v", "cnt", resolution=resolution).collect()}
         for g, vals in groups.items():
             xs = sorted(vals)
             n = len(xs)
