@@ -1,14 +1,16 @@
 """Score texts with a hierarchical Pitman-Yor language model.
 
-The model is a tree of Chinese restaurants. One restaurant for each kind of preceding word
-(``CONTEXTS``) seats the words that follow it; its tables are customers of the restaurant of
-all words, whose own tables draw from equally likely words. Gibbs sampling seats all customers
-again and again; word probabilities are averaged over the seatings after ``BURN_IN`` sweeps.
-
-Each row of the model is one word with all its restaurants, so a sweep is a map over words.
-Between sweeps only the restaurants' sums move. They are a few numbers, and each sweep uses
-those of the one before it. Texts are scored in groups: a group asks for the rows of its own
-words, so no task holds the vocabulary.
+The model is a tree of Chinese restaurants. Each word has a restaurant that seats the words
+that follow it; the tables of all these are customers of the restaurant of all words, whose own
+tables draw from equally likely words. Gibbs sampling seats all customers again and again; word
+probabilities are averaged over the seatings after ``BURN_IN`` sweeps.
+
+The model is two tables: pairs of neighbouring words, and words. A word's row has the sums of
+its own restaurant and its place in the restaurant of all words. A sweep joins pairs with both
+their words, seats them, and sends the number of tables back to the words; each sweep uses the
+sums of the one before it. A pair seen once always has one table, so only the others are
+seated. Texts are scored in groups: a group asks for the rows of its own words and pairs, so no
+task holds the vocabulary.
 """
 
 from __future__ import annotations
@@ -18,14 +20,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm.tables import RunTables, documents
 from farelens.llm.words import split_words, text_blocks
 from farelens.session import shuffle_partitions
 
-CONTEXTS = ("start", "vowel", "consonant", "non-ASCII letter", "digit", "sentence end", "comma", "other sign")
 SWEEPS = 6
 BURN_IN = 2
 STRENGTH = 1.0  # concentration of every restaurant
@@ -33,49 +34,46 @@ STRIDE = 8  # from this many customers on, an eighth of those seated sits down a
 FOLDS = 5
 HELD_OUT = 1
 
-END = np.uint64(0x656E64)  # stands for the end of a text
+END = np.uint64(0x656E64)  # stands for the end of a text, which the first word of the next one follows
 
-_LAST = np.full(256, CONTEXTS.index("other sign"))
-_LAST[0x80:] = CONTEXTS.index("non-ASCII letter")
-for _signs, _context in (
-    (b"bcdfghjklmnpqrstvwxyzBCDFGHJKLMNPQRSTVWXYZ", "consonant"), (b"aeiouAEIOU", "vowel"),
-    (b"0123456789", "digit"), (b".!?", "sentence end"), (b",;:", "comma"),
-):
-    _LAST[list(_signs)] = CONTEXTS.index(_context)
 
-MODEL = "word bigint, n bigint, contexts array<tinyint>, counts array<bigint>, tables array<bigint>, word_tables bigint, chance double, chances array<double>"
+class Sums(NamedTuple):
+    """Sums of one seating: the discount after a word, and the restaurant of all words."""
 
-
-class Restaurants(NamedTuple):
-    """Sums over all words: by context, and last for the restaurant of all words."""
-
-    customers: np.ndarray
-    tables: np.ndarray
-    discounts: np.ndarray
+    pair_discount: float
+    discount: float
+    customers: int
+    tables: int
     n_words: int
 
-    def unseen(self) -> np.ndarray:
-        """Chance that each restaurant leaves to its parent."""
-        return (STRENGTH + self.discounts * self.tables) / (STRENGTH + self.customers)
+    def unknown(self) -> float:
+        """Chance of a word that no text had."""
+        return (STRENGTH + self.discount * self.tables) / (STRENGTH + self.customers) / (self.n_words + 1)
+
+    def chance(self, customers, tables):
+        """Chance of a word by its customers and tables, as columns or arrays."""
+        return (customers - self.discount * tables) / (STRENGTH + self.customers) + self.unknown()
 
 
 def tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For blocks of rows: each token's word, its context and its row. A text ends with ``END``."""
+    """For blocks of rows: each token's word, the word before it and its row. A text ends with ``END``."""
     for first, data, offsets in text_blocks(texts):
         words = split_words(data, offsets)
         n = len(offsets) - 1
         rows = np.repeat(np.arange(n), np.diff(words.bounds))
-        last = _LAST[data[words.ends - 1]] if len(rows) else np.empty(0, np.int64)
         at = words.bounds[1:] + np.arange(n)  # places of the ends among the tokens
         inner = np.ones(len(rows) + n, bool)
         inner[at] = False
         word = np.full(len(inner), END)
         word[inner] = words.hashes
-        context = np.zeros(len(inner), np.int64)
-        context[np.flatnonzero(inner) + 1] = last
         row = np.zeros(len(inner), np.int64)
         row[inner], row[at] = rows, np.arange(n)
-        yield word, context, first + row
+        yield word, np.concatenate([[END], word[:-1]]), first + row
+
+
+def _pair(context, word):
+    """One key for two words' hashes."""
+    return (context << np.uint64(1)) ^ word
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,12 +81,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = list(tokens(batch.column(0)))
         if found:
             word, context = (np.concatenate([f[k] for f in found]) for k in (0, 1))
-            _, at, n = np.unique(word + context.astype(np.uint64), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(word[at].view(np.int64)), pa.array(context[at].astype(np.int8)), pa.array(n)], ["word", "context", "n"])
-
-
-def _flat(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy()
+            _, at, n = np.unique(_pair(context, word), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(context[at].view(np.int64)), pa.array(word[at].view(np.int64)), pa.array(n)], ["context", "word", "n"])
 
 
 def seat(customers: np.ndarray, weight: np.ndarray, discount: float | np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -109,128 +103,137 @@ def seat(customers: np.ndarray, weight: np.ndarray, discount: float | np.ndarray
     return tables
 
 
-def _sweep(sums: Restaurants, seed: int, sampled: bool) -> Callable:
-    """Seat all customers of each word anew; add its chances if the sweep is a sample."""
+def _rng(seed: int, *first: int) -> np.random.Generator:
+    return np.random.default_rng([seed, *(int(x) & (2**63 - 1) for x in first)])
+
+
+def _seat_pairs(sums: Sums, seed: int, sampled: bool) -> Callable:
+    """Seat each pair's customers anew; add its tables to ``seats`` if the sweep is a sample."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unseen, d = sums.unseen(), sums.discounts
+        d = sums.pair_discount
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            word, contexts, counts = batch.column("word").to_numpy(), _flat(batch.column("contexts")), _flat(batch.column("counts"))
-            offsets = batch.column("contexts").value_lengths().to_numpy()
-            of, starts = np.repeat(np.arange(len(word)), offsets), np.cumsum(offsets) - offsets
-            rng = np.random.default_rng([seed, int(word[0]) & (2**63 - 1)])
-
-            def chance(tables: np.ndarray, word_tables: np.ndarray) -> np.ndarray:
-                all_customers = np.add.reduceat(tables, starts)
-                return (all_customers - d[-1] * word_tables) / (STRENGTH + sums.customers[-1]) + unseen[-1] / (sums.n_words + 1)
-
-            before = np.maximum(chance(_flat(batch.column("tables")), batch.column("word_tables").to_numpy()), 1e-300)
-            pull = (STRENGTH + d[contexts] * sums.tables[contexts]) * before[of]
-            tables = seat(counts, pull, d[contexts], rng)
-            pull = np.full(len(word), (STRENGTH + d[-1] * sums.tables[-1]) / (sums.n_words + 1))
-            word_tables = seat(np.add.reduceat(tables, starts), pull, d[-1], rng)
-            now = chance(tables, word_tables)
-            here = (counts - d[contexts] * tables) / (STRENGTH + sums.customers[contexts]) + unseen[contexts] * now[of]
-            lists = lambda values, was: pa.ListArray.from_arrays(was.offsets, pa.array(values))
-            new = {
-                "tables": lists(tables, _whole(batch.column("tables"))), "word_tables": pa.array(word_tables),
-                "chance": pa.array(batch.column("chance").to_numpy() + sampled * now),
-                "chances": lists(_flat(batch.column("chances")) + sampled * here, _whole(batch.column("chances"))),
-            }
-            yield pa.RecordBatch.from_arrays([new.get(name, batch.column(name)) for name in batch.schema.names], batch.schema.names)
+            if batch.num_rows:
+                context, word, n, seats, after, chance = (batch.column(c).to_numpy() for c in ("context", "word", "n", "seats", "after", "chance"))
+                tables = seat(n, (STRENGTH + d * after) * chance, d, _rng(seed, context[0], word[0]))
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (context, word, n, tables, seats + sampled * tables))], ["context", "word", "n", "tables", "seats"])
 
     return rows
 
 
-def _whole(lists: pa.Array) -> pa.Array:
-    """The same lists with offsets that begin at 0."""
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]), pa.int32()), lists.flatten())
+def _seat_words(sums: Sums, seed: int) -> Callable:
+    """Seat the customers of the restaurant of all words anew."""
 
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pull = (STRENGTH + sums.discount * sums.tables) / (sums.n_words + 1)
+        for batch in batches:
+            if batch.num_rows:
+                before = batch.column("before").to_numpy()
+                tables = seat(before, np.full(len(before), pull), sums.discount, _rng(seed, batch.column("word")[0].as_py()))
+                yield batch.set_column(batch.schema.get_field_index("tables"), "tables", pa.array(tables))
 
-def _sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Customers, tables, dishes, and dishes with one and two customers, of each restaurant."""
-    size = len(CONTEXTS) + 1
-    out = np.zeros((5, size), np.int64)
-    for batch in batches:
-        contexts, counts, tables = (_flat(batch.column(c)).astype(np.int64) for c in ("contexts", "counts", "tables"))
-        lengths = batch.column("contexts").value_lengths().to_numpy()
-        if len(contexts):
-            parent = np.add.reduceat(tables, np.cumsum(lengths) - lengths)
-            contexts = np.concatenate([contexts, np.full(len(lengths), size - 1)])
-            counts = np.concatenate([counts, parent])
-            tables = np.concatenate([tables, batch.column("word_tables").to_numpy()])
-            for k, values in enumerate((counts, tables, np.ones_like(counts), counts == 1, counts == 2)):
-                np.add.at(out[k], contexts, values)
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(size)), *map(pa.array, out)], ["restaurant", "customers", "tables", "dishes", "once", "twice"])
-
-
-def restaurants(model: DataFrame) -> Restaurants:
-    """Sum up the restaurants; their discounts follow from how many dishes are rare."""
-    names = ["customers", "tables", "dishes", "once", "twice"]
-    parts = model.mapInArrow(_sum, "restaurant bigint, " + ", ".join(f"{name} bigint" for name in names))
-    rows = {r["restaurant"]: r for r in parts.groupBy("restaurant").agg(*[F.sum(name).alias(name) for name in names]).collect()}
-    customers, tables, dishes, once, twice = (np.array([rows[k][name] if k in rows else 0 for k in range(len(CONTEXTS) + 1)], float) for name in names)
-    return Restaurants(customers, tables, np.clip((once + 0.5) / (once + 2 * twice + 1), 0.05, 0.95), int(dishes[-1]))
-
-
-def train(texts: DataFrame, tables: RunTables) -> tuple[DataFrame, Restaurants]:
-    """The model's words with their average chances, and the last seating's sums."""
-    counts = texts.select("text").mapInArrow(_count, "word bigint, context tinyint, n bigint").repartition("word")
-    counts = counts.groupBy("word", "context").agg(F.sum("n").alias("n"))
-    words = counts.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("context", "n")).alias("by"))
-    ones, zeros = F.transform("by", lambda _: F.lit(1).cast("bigint")), F.transform("by", lambda _: F.lit(0.0))
-    model = tables.save(words.select(
-        "word", "n", F.col("by.context").alias("contexts"), F.col("by.n").alias("counts"), ones.alias("tables"),
-        F.lit(1).cast("bigint").alias("word_tables"), F.lit(0.0).alias("chance"), zeros.alias("chances"),
-    ))
-    sums = restaurants(model)
+    return rows
+
+
+def _by_word(pairs: DataFrame, **values: tuple[Column, Column]) -> DataFrame:
+    """Sum up pairs by each of their words; a value is what a pair adds to its first and second word."""
+    sides = [F.struct(F.col(side).alias("word"), *[F.lit(v[k]).cast("bigint").alias(name) for name, v in values.items()]) for k, side in enumerate(("context", "word"))]
+    return pairs.select(F.inline(F.array(*sides))).groupBy("word").agg(*[F.sum(name).alias(name) for name in values])
+
+
+def _sums(words: DataFrame, pair_discount: float) -> Sums:
+    total = lambda of: F.coalesce(F.sum(of), F.lit(0))
+    rare = [total((F.col("before") == k).cast("bigint")) for k in (1, 2)]
+    customers, tables, n_words, once, twice = words.agg(total("before"), total("tables"), F.count("*"), *rare).first()
+    return Sums(pair_discount, _discount(once, twice), customers, tables, n_words)
+
+
+def _discount(once: int, twice: int) -> float:
+    """The discount follows from how many dishes are rare."""
+    return min(max((once + 0.5) / (once + 2 * twice + 1), 0.05), 0.95)
+
+
+def train(texts: DataFrame, tables: RunTables) -> tuple[DataFrame, DataFrame, list[Sums]]:
+    """Pairs with their tables over all samples, words with ``seatings``, and each sample's sums.
+
+    A word's ``seatings`` are three numbers for each sample: the tables of its own restaurant,
+    and its customers and tables in the restaurant of all words. Its own restaurant has ``n``
+    customers, for each of its tokens is followed by one.
+    """
+    counts = texts.select("text").mapInArrow(_count, "context bigint, word bigint, n bigint")
+    pairs = tables.save(counts.groupBy("context", "word").agg(F.sum("n").alias("n")))
+    once, twice = pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    lone, none = (F.col("n") == 1).cast("bigint"), F.lit(0)
+    words = _by_word(pairs, n=(none, F.col("n")), after=(F.lit(1), none), before=(none, F.lit(1)), lone_after=(lone, none), lone_before=(none, lone))
+    words = tables.save(words.select("*", F.lit(1).cast("bigint").alias("tables"), F.array().cast("array<bigint>").alias("seatings")))
+    seated = pairs.where("n > 1").withColumn("seats", F.lit(0).cast("bigint"))
+    sums, samples = _sums(words, _discount(once, twice)), []
     for sweep in range(SWEEPS):
-        seated = tables.save(model.mapInArrow(_sweep(sums, sweep, sweep >= BURN_IN), MODEL))
-        tables.drop(model)
-        model, sums = seated, restaurants(seated)
-    return model, sums
+        sampled = sweep >= BURN_IN
+        asked = seated.select("context", "word", "n", "seats").join(words.select(F.col("word").alias("context"), "after"), "context")
+        asked = asked.join(words.select("word", sums.chance(F.col("before"), F.col("tables")).alias("chance")), "word")
+        last = seated, words
+        seated = tables.save(asked.mapInArrow(_seat_pairs(sums, sweep, sampled), "context bigint, word bigint, n bigint, tables bigint, seats bigint"))
+        moved = _by_word(seated, more_after=(F.col("tables"), none), more_before=(none, F.col("tables")))
+        now = {side: F.col(f"lone_{side}") + F.coalesce(f"more_{side}", none) for side in ("after", "before")}
+        words = words.join(moved, "word", "left").withColumns(now).drop("more_after", "more_before")
+        words = words.mapInArrow(_seat_words(sums, sweep), words.schema)
+        if sampled:
+            words = words.withColumn("seatings", F.concat("seatings", F.array("after", "before", "tables")))
+        words = tables.save(words)
+        tables.drop(*last)
+        sums = _sums(words, sums.pair_discount)
+        samples += [sums] * sampled
+    single = pairs.where("n = 1").withColumn("seats", F.lit(len(samples)).cast("bigint"))
+    return single.unionByName(seated.drop("tables")), words.select("word", "n", "seatings"), samples
 
 
 def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct words of each group of texts."""
+    """The distinct words and pairs of each group of texts."""
     found: dict[int, np.ndarray] = {}
     for batch in batches:
         groups = batch.column("part").to_numpy()
-        for word, _, row in tokens(batch.column("text")):
-            for part in np.unique(groups[row]):
-                found[part] = np.union1d(found.get(part, np.empty(0, np.uint64)), word[groups[row] == part])
-    for part, words in found.items():
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), part)), pa.array(words.view(np.int64))], ["part", "word"])
+        for word, context, row in tokens(batch.column("text")):
+            part_of = groups[row]
+            for part in np.unique(part_of):
+                here = part_of == part
+                keys = np.concatenate([[END], word[here], _pair(context[here], word[here])])
+                found[part] = np.union1d(found.get(part, np.empty(0, np.uint64)), keys)
+    for part, keys in found.items():
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), part)), pa.array(keys.view(np.int64))], ["part", "key"])
 
 
 SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 
 
-def _scorer(sums: Restaurants, total: int) -> Callable:
+def _places(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Places of keys in a sorted list; that of unknown ones is its length."""
+    at = np.searchsorted(known, keys)
+    return np.where(np.append(known, 0)[at] == keys, at, len(known))
+
+
+def _scorer(samples: list[Sums], total: int) -> Callable:
     def score(texts: pa.Table, model: pa.Table) -> pa.Table:
-        model = model.combine_chunks().sort_by("word")
-        known = model.column("word").to_numpy()
-        samples = SWEEPS - BURN_IN
-        unseen = sums.unseen()
-        # The last row is that of unknown words.
-        chance = np.append(model.column("chance").to_numpy() / samples, unseen[-1] / (sums.n_words + 1))
-        chances = unseen[:-1] * chance[:, None]
-        if len(known):
-            contexts = model.column("contexts").combine_chunks()
-            chances[np.repeat(np.arange(len(known)), contexts.value_lengths().to_numpy()), contexts.flatten().to_numpy()] = (
-                model.column("chances").combine_chunks().flatten().to_numpy() / samples
-            )
-        logs = np.log10(chances)
-        counts = np.append(model.column("n").to_numpy(), 0)
-        base = np.log10((counts + 0.5) / (total + 0.5 * (sums.n_words + 1)))
+        model = model.combine_chunks().sort_by("key")
+        is_word = model.column("seatings").is_valid().to_numpy()
+        keys, n, seats = (model.column(c).to_numpy() for c in ("key", "n", "seats"))
+        known, pairs = keys[is_word], keys[~is_word]
+        # The last word and the last pair are those that training had not.
+        counts = np.append(n[is_word], 0)
+        seatings = np.zeros((len(known) + 1, len(samples), 3))
+        seatings[:-1] = model.column("seatings").combine_chunks().drop_null().flatten().to_numpy().reshape(-1, len(samples), 3)
+        chances = np.stack([s.chance(seatings[:, k, 1], seatings[:, k, 2]) for k, s in enumerate(samples)], 1)
+        d = samples[0].pair_discount
+        left = (STRENGTH + d * seatings[:, :, 0]) / (STRENGTH + counts[:, None]) / len(samples)
+        taken = np.append(n[~is_word] - d * seats[~is_word] / len(samples), 0)
+        base = np.log10((counts + 0.5) / (total + 0.5 * (samples[0].n_words + 1)))
         out = np.zeros((4, texts.num_rows))
         for word, context, row in tokens(texts.column("text").combine_chunks()):
-            word = word.view(np.int64)
-            at = np.minimum(np.searchsorted(known, word), max(len(known) - 1, 0))
-            at = np.where(known[at] == word, at, len(known)) if len(known) else np.zeros(len(word), np.int64)
-            for k, values in enumerate((np.ones(len(word)), at < len(known), base[at], logs[at, context])):
+            at = _places(known, word.view(np.int64))
+            before = np.concatenate([_places(known, np.array([END]).view(np.int64)), at[:-1]])
+            pair = _places(pairs, _pair(context, word).view(np.int64))
+            chance = taken[pair] / (STRENGTH + counts[before]) + np.einsum("ts,ts->t", left[before], chances[at])
+            for k, values in enumerate((np.ones(len(word)), at < len(known), base[at], np.log10(chance))):
                 out[k] += np.bincount(row, values, texts.num_rows)
         return pa.table({
             "doc_id": texts.column("doc_id"), "held_out": texts.column("held_out"),
@@ -252,13 +255,15 @@ def score_texts(docs: DataFrame) -> DataFrame:
     fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % FOLDS
     parts = shuffle_partitions(docs.sparkSession)
     texts = docs.select("doc_id", "text", (fold == HELD_OUT).alias("held_out"), F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("part"))
-    model, sums = train(texts.where("NOT held_out"), tables)
-    total = model.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    pairs, words, samples = train(texts.where("NOT held_out"), tables)
+    total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     grouped = texts.repartition(parts, "part")
-    narrow = model.select("word", "n", "contexts", F.col("chance"), F.col("chances"))
-    found = grouped.mapInArrow(_asked, "part bigint, word bigint").join(narrow, "word").repartition(parts, "part")
+    key = F.shiftleft("context", 1).bitwiseXOR(F.col("word"))
+    model = words.select(F.col("word").alias("key"), "n", F.lit(None).cast("bigint").alias("seats"), "seatings")
+    model = model.unionByName(pairs.select(key.alias("key"), "n", "seats"), allowMissingColumns=True)
+    found = grouped.mapInArrow(_asked, "part bigint, key bigint").join(model, "key").repartition(parts, "part")
     kind = dict(docs.dtypes)["doc_id"]
-    scored = grouped.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(_scorer(sums, total), f"doc_id {kind}, held_out boolean, {SCORES}")
+    scored = grouped.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(_scorer(samples, total), f"doc_id {kind}, held_out boolean, {SCORES}")
     return scored.withColumn("train_tokens", F.lit(total).cast("bigint"))
 
 

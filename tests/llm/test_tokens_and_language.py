@@ -55,5 +55,22 @@ def test_model_beats_word_frequencies_on_held_out_texts(spark):
     assert found[True]["perplexity"] < 0.7 * found[True]["base_perplexity"]
 
 
+def test_model_knows_which_word_follows_which(spark):
+    # All words end alike and are equally frequent; only the whole preceding word tells the next one.
+    rng = random.Random(8)
+    names = [f"{a}{b}a" for a in "bcdfgklm" for b in "aeiou"]
+    follow = {a: (b, c) for a, b, c in zip(names, rng.sample(names, len(names)), rng.sample(names, len(names)), strict=True)}
+
+    def text():
+        words = [rng.choice(names)]
+        while len(words) < 30:
+            words.append(rng.choice(follow[words[-1]]))
+        return " ".join(words)
+
+    rows = score_texts(spark.createDataFrame([(k, text()) for k in range(300)], "doc_id bigint, text string"))
+    found = {r["held_out"]: r for r in perplexity(rows).collect()}
+    assert found[True]["perplexity"] < 3 < 30 < found[True]["base_perplexity"]
+
+
 def test_no_texts_to_learn_from(spark):
     assert score_texts(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
