@@ -1,7 +1,9 @@
 """Remove lines that a site repeats on many of its pages.
 
 A line is boilerplate when more than ``RATIO`` of the site's pages hold it, and at least
-``MIN_PAGES`` of them. Exact copies of a page count as one page, else the lines of a page
+``MIN_PAGES`` of them. The number of pages decides on sites of up to ``MIN_PAGES / RATIO``
+pages; the ratio only spares lines that a larger site repeats by chance, and is low because a
+site may have many templates, each on a small part of its pages. Exact copies of a page count as one page, else the lines of a page
 that was fetched often would look like boilerplate.
 """
 
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farelens.llm.tables import RunTables, documents
 
-RATIO = 0.1
+RATIO = 0.001
 MIN_PAGES = 5
 
 _WORD = r"[^\x20\x09-\x0D]"
@@ -26,7 +28,7 @@ def site_boilerplate(docs: DataFrame, ratio: float = RATIO, min_pages: int = MIN
     """Per site, the hashes of its boilerplate lines: ``site, boilerplate``.
 
     ``docs`` has ``site, text``. A site gets fewer hashes than its pages' mean number of
-    lines divided by ``ratio``, so each list is short whatever the site's size.
+    lines divided by ``ratio``, so each list is bounded whatever the site's size.
     """
     hashes = F.transform(F.filter(_lines(), lambda line: line.rlike(_WORD)), lambda line: F.xxhash64(line))
     pages = docs.where("text IS NOT NULL").select(

@@ -36,6 +36,14 @@ def test_lines_on_many_pages_of_a_site_go(spark):
     assert Counter((r["doc_id"], r["text"]) for r in found.collect()) == Counter(want)
 
 
+def test_repeated_lines_go_at_any_rate(spark):
+    every = {"footer": 2, "menu": 12, "notice": 30, "licence": 100, "template": 200, "chance": 250}
+    pages = [(k, "a", "\n".join([f"text {k}", *[line for line, n in every.items() if k % n == 0]])) for k in range(1000)]
+    docs = spark.createDataFrame(pages, "doc_id bigint, source string, text string")
+    want = {k: f"text {k}\nchance" if k % 250 == 0 else f"text {k}" for k in range(1000)}
+    assert {r["doc_id"]: r["text"] for r in drop_boilerplate(docs).collect()} == want
+
+
 def test_good_texts_weigh_more(spark):
     good, bad = "the river runs past the old mill and on to the sea", "buy now cheap pills click here for more cheap pills today"
     docs = spark.createDataFrame([(k, f"{good if k % 2 else bad} {k}") for k in range(400)] + [(400, None), (401, "")], "doc_id bigint, text string")
