@@ -3,6 +3,7 @@ import re
 from itertools import combinations
 
 from farelens.llm.paragraph_dedup import remove_paragraphs, repeated_paragraphs
+from farelens.llm.passages import remove_passages, repeated_passages
 from farelens.llm.similarity_join import near_duplicates
 
 WORDS = [f"w{k}" for k in range(400)]
@@ -67,3 +68,21 @@ def test_later_paragraphs_are_removed(spark):
     assert {(r["doc_id"], r["line"]) for r in repeats.collect()} == {(2, 1), (3, 1)}
     left = remove_paragraphs(docs, repeats).collect()
     assert sorted((r["doc_id"], r["text"] or "") for r in left) == [(1, rows[0][1]), (2, "intro"), (3, three), (4, ""), (5, ""), (5, "")]
+
+
+def test_passages_are_found_across_and_within_lines(spark):
+    rng = random.Random(5)
+    some = lambda n: " ".join(rng.choices([*WORDS, "é", "🙂"], k=n))
+    passage, short = some(50), some(24)
+    words = passage.split()
+    wrapped = "\n".join(" ".join(words[k : k + 7]) for k in range(0, 50, 7))
+    around = {k: (f"{some(150)} before{k}", f"after{k} {some(150)}") for k in range(2, 7)}
+    inner = {2: passage, 3: wrapped, 4: " ".join(words[5:30]), 5: short, 6: short}
+    rows = [(1, f"{some(80)} {passage} {some(80)}"), *[(k, f"{a} {inner[k]} {b}") for k, (a, b) in around.items()], (7, None), (8, ""), (9, "few words")]
+    docs = spark.createDataFrame(rows + rows[:1], "doc_id bigint, text string")
+    repeats = repeated_passages(docs)
+    texts = dict(rows)
+    found = {r["doc_id"]: [texts[r["doc_id"]][p["start"] : p["end"]] for p in r["passages"]] for r in repeats.collect()}
+    assert found == {k: [inner[k]] for k in (2, 3, 4)}
+    left = {r["doc_id"]: r["text"] for r in remove_passages(docs, repeats).collect()}
+    assert left == {k: f"{around[k][0]}  {around[k][1]}" if k in found else text for k, text in rows}
