@@ -39,7 +39,7 @@ WORDS = re.compile(r" ?[^ ]+| ")
 WIDE_SPACE = re.compile(r"\s \s")
 
 
-def _byte_signs() -> dict[str, int]:
+def byte_signs() -> dict[str, int]:
     """The sign that stands for each byte in the vocabulary: printable ones are their own."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     rest = [b for b in range(256) if b not in printable]
@@ -51,7 +51,7 @@ class BytePairs:
 
     def __init__(self, definition: bytes):
         spec = json.loads(definition)
-        vocab, signs = spec["model"]["vocab"], _byte_signs()
+        vocab, signs = spec["model"]["vocab"], byte_signs()
         merges = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
         added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.added = {text: np.uint32(i).tobytes() for text, i in added.items()}
