@@ -5,7 +5,7 @@ pairs. The root names the lowest rank and, among equals, the leftmost pair. A me
 changes three leaves and the nodes above them, until no pair can merge. The trees of all
 new pieces of a batch are rows of one array, so a step merges one pair in each of them.
 
-Words repeat, so a worker keeps the ids of those it has seen, up to ``MEMO_WORDS``; then it
+Words repeat, so a worker keeps the ids of those it has seen, up to ``MEMO_BYTES``; then it
 forgets them all and goes on.
 """
 
@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from farelens.llm.tables import documents
 
-MEMO_WORDS = 800_000
+MEMO_BYTES = 32 << 20
+ROWS = 500  # texts handled at a time
 TREE_CELLS = 1 << 20  # tree nodes built at a time
 
 # How byte-level vocabularies cut a text: contractions, then runs of letters, digits,
@@ -71,13 +72,22 @@ class BytePairs:
         for token, i in added.items():
             words[i] = token.encode()
         self.texts = pa.array(words, pa.large_binary())
+        self.forget()
+
+    def forget(self) -> None:
         self.memo: dict[str, bytes] = dict(self.added)
+        self.held = 0
+
+    def keep(self, words: Iterable[str], ids: list[bytes]) -> None:
+        """Remember the ids of words; each takes about 150 bytes besides its text and ids."""
+        self.memo.update(zip(words, ids, strict=True))
+        self.held += 150 * len(ids) + 2 * sum(map(len, ids))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
         cut = [self.words_of(text or "") for text in texts.to_pylist()]
-        if len(self.memo) > MEMO_WORDS:
-            self.memo = dict(self.added)
+        if self.held > MEMO_BYTES:
+            self.forget()
         self.learn(set().union(*cut) - self.memo.keys())
         return [b"".join(map(self.memo.__getitem__, words)) for words in cut]
 
@@ -101,9 +111,9 @@ class BytePairs:
             rows = max(1, TREE_CELLS >> (bits + 1))
             for k in range(0, len(pieces), rows):
                 part = pieces[k : k + rows]
-                self.memo.update(zip(part, self.merge([p.encode() for p in part], 1 << bits), strict=True))
+                self.keep(part, self.merge([p.encode() for p in part], 1 << bits))
         ids = list(map(self.memo.__getitem__, cut))
-        self.memo.update(zip(words, [b"".join(ids[a:b]) for a, b in zip(ends, ends[1:])]))
+        self.keep(words, [b"".join(ids[a:b]) for a, b in zip(ends, ends[1:])])
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each token pair, or -1."""
@@ -189,12 +199,14 @@ class Tokenizer:
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             pairs = _loaded(definition.value)
             for texts in batches:
-                yield pa.array([ids for k in range(0, len(texts), 500) for ids in pairs.encode(texts[k : k + 500])], pa.binary())
+                for k in range(0, len(texts), ROWS):
+                    yield pa.array(pairs.encode(texts[k : k + ROWS]), pa.binary())
 
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             pairs = _loaded(definition.value)
             for ids in batches:
-                yield pa.chunked_array([pairs.decode(ids[k : k + 500]) for k in range(0, len(ids), 500)], pa.string()).combine_chunks()
+                for k in range(0, len(ids), ROWS):
+                    yield pairs.decode(ids[k : k + ROWS])
 
         self._encode, self._decode = F.arrow_udf(encode, "binary"), F.arrow_udf(decode, "string")
 
