@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 from farelens.llm.bpe import byte_signs
 from farelens.llm.tables import RunTables, documents
 
-MEMO_BYTES = 48 << 20  # aligned words that a worker keeps
+MEMO_BYTES = 96 << 20  # aligned words that a worker keeps
+WORDS = 10_000  # words aligned at a time
+LINE = 50  # words given to the tokenizers as one text
 ROWS = 200  # texts sent back at a time
 
 # Both tokenizers start anew at a space that follows a visible character.
@@ -82,37 +84,46 @@ class Aligner:
         """Make ``recent`` hold all ``words``, aligning those not seen lately."""
         if self.size > MEMO_BYTES // 2:
             self.recent, self.older, self.size = {}, self.recent, 0
-        for word in words & self.older.keys() - self.recent.keys():
-            self.keep(word, self.older[word])
-        new = sorted(words - self.recent.keys(), key=len)
-        start = 0
-        while start < len(new):
-            stop = start + max(1, min(20_000, (1 << 20) // (len(new[start]) + 20)))
-            for word, found in zip(new[start:stop], self.align_words(new[start:stop]), strict=True):
-                self.keep(word, found)
-            start = stop
-
-    def keep(self, word: str, found: tuple | None) -> None:
-        self.recent[word] = found
-        self.size += 300 + 4 * len(word) + (len(found[2]) + len(found[3]) if found else 0)
-
-    def align_words(self, words: list[str]) -> list[tuple[int, int, str, bytes] | None]:
+        missing = [w for w in words if w not in self.recent]
+        self.keep({w: self.older[w] for w in missing if w in self.older})
+        new = [w for w in missing if w not in self.recent]
+        for k in range(0, len(new), WORDS):
+            part = new[k : k + WORDS]
+            self.keep(self.align_words(part))
+
+    def keep(self, found: dict[str, tuple | None]) -> None:
+        """Remember aligned words; each takes about 400 bytes besides its text, groups and links."""
+        self.recent.update(found)
+        self.size += 400 * len(found) + sum(map(len, found)) + sum(len(f[2]) + len(f[3]) for f in found.values() if f)
+
+    def align_words(self, words: list[str]) -> dict[str, tuple[int, int, str, bytes] | None]:
         """Token counts, groups and link codes of each word, or None where a tokenizer changes its bytes."""
-        spaced = [" " + w for w in words]
-        a = self.a.encode_batch(spaced, add_special_tokens=False)
-        b = self.b.encode(words, return_type="offset_mapping", num_threads=1)
-        texts = [w.encode() for w in spaced]
+        solid = [w for w in words if not w[-1].isspace()]  # a word behind white space wouldn't start anew
+        lines = [solid[k : k + LINE] for k in range(0, len(solid), LINE)] + [[w] for w in words if w[-1].isspace()]
+        found, changed = self.align_lines(lines)
+        again, lost = self.align_lines([[w] for line in changed for w in line])
+        return found | again | dict.fromkeys(w for line in lost for w in line)
+
+    def align_lines(self, lines: list[list[str]]) -> tuple[dict[str, tuple], list[list[str]]]:
+        """Align the words of each line, and name the lines whose bytes a tokenizer changes."""
+        if not lines:
+            return {}, []
+        texts = [" ".join(line) for line in lines]
+        a = self.a.encode_batch([" " + t for t in texts], add_special_tokens=False)
+        b = self.b.encode(texts, return_type="offset_mapping", num_threads=1)
         a_side = _Side([e.ids for e in a], [e.offsets for e in a], 0, self.a_bytes)
         b_side = _Side([e["ids"] for e in b], [e["offsets"] for e in b], 1, self.b_bytes)
-        right = [i for i, t in enumerate(texts) if a_side.joined(i) == t == b_side.joined(i)]
-        if len(right) < len(words):
-            found = dict(zip(right, self.align_words([words[i] for i in right]), strict=True)) if right else {}
-            return [found.get(i) for i in range(len(words))]
-
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        chars = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))  # where each character starts
-        first = np.cumsum([0, *map(len, spaced)])
-        a_ends, b_ends = a_side.ends(first, chars), b_side.ends(first, chars)
+        spaced = [b" " + t.encode() for t in texts]
+        data = b"".join(spaced)
+        if not a_side.data == data == b_side.data:
+            same = [a_side.joined(i) == t == b_side.joined(i) for i, t in enumerate(spaced)]
+            right = self.align_lines([line for line, ok in zip(lines, same, strict=True) if ok])
+            return right[0], [line for line, ok in zip(lines, same, strict=True) if not ok]
+
+        characters = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
+        characters = np.append(characters, len(data))  # where each character starts
+        first = np.cumsum([0, *(1 + len(t) for t in texts)])
+        a_ends, b_ends = a_side.ends(first, characters), b_side.ends(first, characters)
         cuts, a_last, b_last = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
         codes = a_side.ids[a_last] * len(self.b_bytes) + b_side.ids[b_last]
 
@@ -122,17 +133,18 @@ class Aligner:
         ids, group = np.concatenate([a_side.ids, b_side.ids])[order], group[order]
         after = np.where(np.append(group[1:] == group[:-1], False), 0, 1 + group % 2)
         written = [f"{i}{',|;'[k]}" for i, k in zip(ids.tolist(), after.tolist(), strict=True)]
-        upto = np.searchsorted(cuts, chars[first], "right")  # groups before each word
-        token = np.searchsorted(group, 2 * upto).tolist()
-        n_a, n_b, link = np.diff(a_side.bounds).tolist(), np.diff(b_side.bounds).tolist(), upto.tolist()
-        return [
-            (n_a[i], n_b[i], "".join(written[token[i] : token[i + 1]]), codes[link[i] : link[i + 1]].tobytes())
-            for i in range(len(words))
-        ]
+
+        words = list(chain.from_iterable(lines))
+        ends = characters[np.cumsum([0, *(1 + len(w) for w in words)])]
+        n_a, n_b = (np.diff(np.searchsorted(side, ends, "right")).tolist() for side in (a_ends, b_ends))
+        link = np.searchsorted(cuts, ends, "right")  # groups before each word
+        token, link = np.searchsorted(group, 2 * link).tolist(), link.tolist()
+        parts = (("".join(written[token[i] : token[i + 1]]), codes[link[i] : link[i + 1]].tobytes()) for i in range(len(words)))
+        return {w: (x, y, *part) for w, x, y, part in zip(words, n_a, n_b, parts, strict=True)}, []
 
 
 class _Side:
-    """One tokenizer's tokens of many words, laid end to end."""
+    """One tokenizer's tokens of many texts, laid end to end."""
 
     def __init__(self, ids: list[list[int]], spans: list[list[tuple[int, int]]], shift: int, token_bytes: pa.Array):
         self.bounds = np.cumsum([0, *map(len, ids)])
@@ -143,16 +155,16 @@ class _Side:
         self.upto = np.frombuffer(joined.buffers()[1], np.int64)[: len(self.ids) + 1] if len(self.ids) else np.zeros(1, np.int64)
         self.data = bytes(joined.buffers()[2] or b"")
 
-    def joined(self, word: int) -> bytes:
-        return self.data[self.upto[self.bounds[word]] : self.upto[self.bounds[word + 1]]]
+    def joined(self, text: int) -> bytes:
+        return self.data[self.upto[self.bounds[text]] : self.upto[self.bounds[text + 1]]]
 
-    def ends(self, first: np.ndarray, chars: np.ndarray) -> np.ndarray:
+    def ends(self, first: np.ndarray, characters: np.ndarray) -> np.ndarray:
         """Byte after each token, from its last character or, within characters, from decoded bytes."""
-        word = np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
-        begin, end = (self.spans + first[word][:, None]).T
+        text = np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
+        begin, end = (self.spans + first[text][:, None]).T
         whole = (end > begin) & np.append(begin[1:] >= end[:-1], True)
         place = np.maximum.accumulate(np.where(whole, np.arange(len(end)), -1))  # latest token known to end a character
-        known = np.where(place < 0, 0, chars[end[place]])
+        known = np.where(place < 0, 0, characters[end[place]])
         return known + self.upto[1:] - np.where(place < 0, 0, self.upto[place + 1])
 
 
@@ -190,8 +202,8 @@ def pair_counts(aligned: DataFrame, n_b_ids: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-        for batch in batches:
-            found = [codes, *(np.cumsum(np.frombuffer(x.as_py(), np.int64)) for x in batch["links"])]
+        for links in (batch["links"][k : k + ROWS] for batch in batches for k in range(0, len(batch), ROWS)):
+            found = [codes, *(np.cumsum(np.frombuffer(x.as_py(), np.int64)) for x in links)]
             weights = np.concatenate([counts, np.ones(sum(map(len, found[1:])), np.int64)])
             codes, place = np.unique(np.concatenate(found), return_inverse=True)
             counts = np.bincount(place, weights, len(codes)).astype(np.int64)
