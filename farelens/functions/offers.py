@@ -18,6 +18,7 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -108,29 +109,31 @@ OFFER_SCHEMA = (
 TOKEN_SCHEMA = "capture_key string, offer_index int, depth int, pos int, token string"
 
 
-def _offer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _offer_batches(batches: Iterator[pa.RecordBatch], empty_too: bool = False) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys = batch.column("capture_key").to_pylist()
-        bodies = batch.column("body").to_pylist()
-        cols: dict[str, list] = {"capture_key": [], "offer_index": [], "offer_text": []}
+        response: list[int] = []
+        cols: dict[str, list] = {"offer_index": [], "offer_text": []}
         lv: list[list] = [[] for _ in range(LEVELS)]
-        for key, body in zip(keys, bodies):
-            if body is None:
-                continue
-            for i, offer in enumerate(split_offers(body)):
-                cols["capture_key"].append(key)
+        for row, body in enumerate(batch.column("body").to_pylist()):
+            offers = [] if body is None else split_offers(body)
+            if empty_too and not offers:
+                response.append(row)
+                for column in (*cols.values(), *lv):
+                    column.append(None)
+            for i, offer in enumerate(offers):
+                response.append(row)
                 cols["offer_index"].append(i)
                 cols["offer_text"].append(offer)
                 for n, tokens in enumerate(levels(tokenize(offer))):
                     lv[n].append(tokens)
-        arrays = [
-            pa.array(cols["capture_key"], pa.string()),
-            pa.array(cols["offer_index"], pa.int32()),
-            pa.array(cols["offer_text"], pa.string()),
-            *[pa.array(x, pa.list_(pa.string())) for x in lv],
-        ]
-        names = ["capture_key", "offer_index", "offer_text", *[f"L{n}" for n in range(LEVELS)]]
-        yield pa.RecordBatch.from_arrays(arrays, names=names)
+        kept = {n: batch.column(n).take(pa.array(response, pa.int64())) for n in batch.schema.names if n != "body"}
+        yield pa.RecordBatch.from_pydict({
+            "capture_key": kept.pop("capture_key"),
+            "offer_index": pa.array(cols["offer_index"], pa.int32()),
+            "offer_text": pa.array(cols["offer_text"], pa.string()),
+            **{f"L{n}": pa.array(x, pa.list_(pa.string())) for n, x in enumerate(lv)},
+            **kept,
+        })
 
 
 def _token_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,6 +174,13 @@ def parse_offers(responses: DataFrame) -> DataFrame:
     return responses.select("capture_key", "body").mapInArrow(_offer_batches, OFFER_SCHEMA)
 
 
+def parse_responses(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Like ``parse_offers``, with one row for each response without offers and the columns ``keep``."""
+    rows = responses.select("capture_key", "body", *(keep or []))
+    kept = "".join(f", {f.name} {f.dataType.simpleString()}" for f in rows.schema[2:])
+    return rows.mapInArrow(partial(_offer_batches, empty_too=True), OFFER_SCHEMA + kept)
+
+
 def offer_tokens(offers: DataFrame) -> DataFrame:
     """(capture_key, offer_index, offer_text) rows -> one row per token with depth and position."""
     return offers.select("capture_key", "offer_index", "offer_text").mapInArrow(_token_batches, TOKEN_SCHEMA)
