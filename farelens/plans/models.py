@@ -19,13 +19,13 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import Imputer, IndexToString, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelens.operators import metrics as M
 from farelens.operators.quotes import QUOTE_KEY
 from farelens.plans import features as FE
-from farelens.session import ensure_checkpoint_dir, path_exists, work_path
+from farelens.session import ensure_checkpoint_dir, fresh_work_path, path_exists, work_path
 from farelens.sources.tables import Tables
 
 CATEGORICAL = ["departure_airport_code", "destination_airport_code", "country"]
@@ -35,6 +35,7 @@ CLS_TARGET = "mode_cheapest_location_journey"
 SEED = 123
 TEST_SHARE = 0.3
 FOLDS = 10
+RANK_RANGES = 4096
 
 MODEL_TABLE_COLUMNS = QUOTE_KEY + [
     "departure_airport_code", "destination_airport_code", "country", "days_until_departure",
@@ -95,31 +96,51 @@ def unit_hash(unit: str, seed: int) -> F.Column:
     return (F.pmod(h, F.lit(1 << 40)).cast("double") / float(1 << 40))
 
 
+def with_label_ranks(rows: DataFrame, label: str, value: str, ranges: int = RANK_RANGES) -> DataFrame:
+    """Add each row's exact rank by ``value`` (in [0, 1)) within its label, and the label's size: ``_rank, _n``.
+
+    Each label is cut into ranges of ``value``: their counts place a range, and only the rows within
+    one are sorted. So no label is sorted in one task. Null is a label too.
+    """
+    rows = rows.withColumn("_range", F.floor(F.col(value) * ranges))
+    counts = rows.groupBy(F.col(label).alias("_label"), F.col("_range").alias("_at")).count()
+    whole = Window.partitionBy("_label")
+    before = whole.orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select("_label", "_at", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"), F.sum("count").over(whole).alias("_n"))
+    within = F.rank().over(Window.partitionBy(label, "_range").orderBy(value))
+    placed = rows.withColumn("_within", within).join(counts, F.col(label).eqNullSafe(F.col("_label")) & (F.col("_range") == F.col("_at")))
+    return placed.withColumn("_rank", F.col("_before") + F.col("_within")).drop("_range", "_label", "_at", "_before", "_within")
+
+
 def split_train_test(
     mt: DataFrame, seed: int = SEED, unit: str = "row", test_share: float = TEST_SHARE,
-    folds: int = FOLDS, stratify: str | None = None,
+    folds: int = FOLDS, stratify: str = CLS_TARGET,
 ) -> DataFrame:
     """Add split ('train'/'test') and fold (0..folds-1 for train rows).
 
-    Assignment is a hash of the unit value (the quote key, or the route) and the
-    seed, so reruns agree and whole routes can be kept on one side. With
-    ``stratify``, each label's own hash quantile sets its cut, so every label keeps
-    the test share; quantile sketches are merged map-side, so large labels are
-    never gathered in one task.
+    With unit 'row', the rows of each label of ``stratify`` are ranked by a hash of their key and the
+    seed; the first ``test_share`` of them are the test rows, the next ones the folds. With unit
+    'route' the hash alone decides, so a route stays on one side and the shares hold only roughly.
+    Neither depends on the order or the partitioning of the rows.
     """
     if unit not in ("row", "route"):
         raise ValueError("unit must be 'row' or 'route'")
-    d = mt.withColumn("_u", unit_hash(unit, seed))
-    if stratify:
-        cuts = d.groupBy(stratify).agg(F.percentile_approx("_u", test_share, 100_000).alias("_cut"))
-        d = d.join(cuts, d[stratify].eqNullSafe(cuts[stratify]), "left").drop(cuts[stratify])
+    rows = mt.withColumn("_u", unit_hash(unit, seed))
+    if unit == "row":
+        rows = with_label_ranks(rows, stratify, "_u")
+        cut = F.round(F.col("_n") * test_share)
+        test = F.col("_rank") <= cut
+        place = (F.col("_rank") - 1 - cut) / F.greatest(F.col("_n") - cut, F.lit(1))
     else:
-        d = d.withColumn("_cut", F.lit(test_share))
-    test = F.col("_u") <= F.col("_cut")
-    fold = F.least(F.floor((F.col("_u") - F.col("_cut")) / (F.lit(1.0) - F.col("_cut")) * folds), F.lit(folds - 1))
-    return d.withColumn("split", F.when(test, "test").otherwise("train")).withColumn(
-        "fold", F.when(test, F.lit(None)).otherwise(fold).cast("int")
-    ).drop("_u", "_cut")
+        rows = rows.withColumns({"_rank": F.lit(0), "_n": F.lit(0)})
+        test = F.col("_u") < test_share
+        place = (F.col("_u") - test_share) / (1 - test_share)
+    # Small labels would all begin with fold 0, so each label starts at a fold of its own.
+    first = F.pmod(F.xxhash64(F.lit(seed), F.col(stratify)), F.lit(folds)) if unit == "row" else F.lit(0)
+    fold = F.pmod(F.least(F.floor(place * folds), F.lit(folds - 1)) + first, F.lit(folds))
+    return rows.withColumns(
+        {"split": F.when(test, "test").otherwise("train"), "fold": F.when(~test, fold).cast("int")}
+    ).drop("_u", "_rank", "_n")
 
 
 def _mode_value(df: DataFrame, c: str) -> str | None:
@@ -263,7 +284,7 @@ MODEL_SPLIT_COLUMNS = MODEL_TABLE_COLUMNS + ["split"]
 
 def split_train_test_job(spark: SparkSession, root: str, seed: int = SEED, unit: str = "row") -> DataFrame:
     """Split and fold of every model table row."""
-    return split_train_test(model_table_from_root(spark, root), seed=seed, unit=unit).select(*QUOTE_KEY, "split", "fold")
+    return split_train_test(materialized_model_table(spark, root), seed=seed, unit=unit).select(*QUOTE_KEY, "split", "fold")
 
 
 def encode_features_job(spark: SparkSession, root: str) -> DataFrame:
@@ -274,15 +295,13 @@ def encode_features_job(spark: SparkSession, root: str) -> DataFrame:
 def build_model_tables(spark: SparkSession, root: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
     """All feature batches as one model table with a stratified 70/30 split column.
 
-    With ``out_dir`` the train and test rows are also written to ``out_dir``/train
-    and ``out_dir``/test, the tables training and evaluation read.
+    The train and test rows are written to ``out_dir``/tables, partitioned by split, which training
+    and evaluation read; without ``out_dir``, to a new work folder.
     """
-    mt = split_train_test(materialized_model_table(spark, root), seed=seed, stratify=CLS_TARGET)
-    mt = mt.select(*MODEL_SPLIT_COLUMNS)
-    if out_dir:
-        mt.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/tables")
-        return spark.read.parquet(f"{out_dir}/tables").select(*MODEL_SPLIT_COLUMNS)
-    return mt
+    out_dir = out_dir or fresh_work_path(spark, "model-tables")
+    mt = split_train_test(materialized_model_table(spark, root), seed=seed).select(*MODEL_SPLIT_COLUMNS)
+    mt.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/tables")
+    return spark.read.schema(mt.schema).parquet(f"{out_dir}/tables").select(*MODEL_SPLIT_COLUMNS)
 
 
 def _model_paths(model_dir: str) -> dict[str, str]:
@@ -418,28 +437,34 @@ def evaluate_models(spark: SparkSession, root: str, model_dir: str | None = None
     return rm.select(F.lit("regressor").alias("model"), "*").unionByName(cm.select(F.lit("classifier").alias("model"), "*"))
 
 
-def persist_models(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
-    """Fit both models, save them, reload them in a new session and compare test predictions."""
+def persist_models(
+    spark: SparkSession, root: str, model_dir: str | None = None,
+    regressor: ForestSettings = REGRESSOR, classifier: ForestSettings = CLASSIFIER,
+) -> DataFrame:
+    """Fit both models, save them, and compare their test predictions with those of a new session.
+
+    The new session shares nothing with this one but the saved models and the saved test rows.
+    """
     model_dir = model_dir or default_model_dir(spark, root)
     rows = _model_rows(spark, root).cache()
     train = rows.where(F.col("split") == "train")
-    reg, cls = fit_regressor(train), fit_classifier(train)
-    reg.write().overwrite().save(f"{model_dir}/persist_regressor")
-    cls.write().overwrite().save(f"{model_dir}/persist_classifier")
-    # Reload through the reader, as a separate scoring process would.
-    reg2 = PipelineModel.load(f"{model_dir}/persist_regressor")
-    cls2 = PipelineModel.load(f"{model_dir}/persist_classifier")
-    rt = rows.where((F.col("split") == "test") & F.col(REG_TARGET).isNotNull())
-    ct = rows.where((F.col("split") == "test") & F.col(CLS_TARGET).isNotNull())
-    r1 = reg.transform(rt).select(*QUOTE_KEY, F.col("prediction").cast("string").alias("before"))
-    r2 = reg2.transform(rt).select(*QUOTE_KEY, F.col("prediction").cast("string").alias("after"))
-    c1 = cls.transform(ct).select(*QUOTE_KEY, F.col("prediction").alias("before"))
-    c2 = cls2.transform(ct).select(*QUOTE_KEY, F.col("prediction").alias("after"))
-    cond = [r1[k].eqNullSafe(r2[k]) for k in QUOTE_KEY]
-    r = r1.join(r2, cond).select(F.lit("regressor").alias("model"), *[r1[k] for k in QUOTE_KEY], "before", "after")
-    cond = [c1[k].eqNullSafe(c2[k]) for k in QUOTE_KEY]
-    c = c1.join(c2, cond).select(F.lit("classifier").alias("model"), *[c1[k] for k in QUOTE_KEY], "before", "after")
-    return r.unionByName(c)
+    models = {"regressor": (fit_regressor(train, regressor), REG_TARGET), "classifier": (fit_classifier(train, classifier), CLS_TARGET)}
+    rows.where(F.col("split") == "test").write.mode("overwrite").parquet(f"{model_dir}/persist_rows")
+    other = spark.newSession()
+    compared = []
+    for name, (model, target) in models.items():
+        model.write().overwrite().save(f"{model_dir}/persist_{name}")
+        scores = {}
+        for when, session, scorer in (("before", spark, model), ("after", other, PipelineModel.load(f"{model_dir}/persist_{name}"))):
+            test = session.read.parquet(f"{model_dir}/persist_rows").where(F.col(target).isNotNull())
+            scored = scorer.transform(test).select(*QUOTE_KEY, F.col("prediction").cast("string").alias(when))
+            scored.write.mode("overwrite").parquet(f"{model_dir}/persist_scores/{name}/{when}")
+            scores[when] = spark.read.schema(scored.schema).parquet(f"{model_dir}/persist_scores/{name}/{when}")
+        before, after = scores["before"], scores["after"]
+        joined = before.join(after, [before[k].eqNullSafe(after[k]) for k in QUOTE_KEY])
+        compared.append(joined.select(F.lit(name).alias("model"), *[before[k] for k in QUOTE_KEY], "before", "after"))
+    rows.unpersist()
+    return compared[0].unionByName(compared[1])
 
 
 def _route_standins(spark: SparkSession, root: str) -> DataFrame:
