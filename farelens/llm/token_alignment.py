@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from farelens.llm.bpe import byte_signs
 from farelens.llm.tables import RunTables, documents
 
-MEMO_BYTES = 96 << 20  # aligned words that a worker keeps
+MEMO_BYTES = 80 << 20  # aligned words that a worker keeps
 WORDS = 10_000  # words aligned at a time
 LINE = 50  # words given to the tokenizers as one text
 ROWS = 200  # texts sent back at a time
@@ -229,11 +229,11 @@ def rate_links(aligned: DataFrame, pairs: DataFrame, n_b_ids: int) -> DataFrame:
 
     def rate(links: pa.Array) -> pa.Array:
         codes, counts, best = known.value
-        place = [np.searchsorted(codes, np.cumsum(np.frombuffer(x.as_py(), np.int64))) for x in links]
-        return pa.StructArray.from_arrays(
-            [pa.array([int(best[p].sum()) for p in place], pa.int64()), pa.array([int(counts[p].sum()) for p in place], pa.int64())],
-            ["n_best", "count_sum"],
-        )
+        out = np.empty((2, len(links)), np.int64)
+        for row, of in enumerate(links):
+            place = np.searchsorted(codes, np.cumsum(np.frombuffer(of.as_py(), np.int64)))
+            out[:, row] = best[place].sum(), counts[place].sum()
+        return pa.StructArray.from_arrays([pa.array(out[0]), pa.array(out[1])], ["n_best", "count_sum"])
 
     rated = aligned.withColumn("_rated", F.arrow_udf(rate, "n_best bigint, count_sum bigint")("links"))
     return rated.select(*aligned.columns, "_rated.n_best", "_rated.count_sum")
