@@ -47,11 +47,29 @@ def components(edges: DataFrame, tables: RunTables) -> DataFrame:
     return labels
 
 
+MOVED_BYTES = 5
+
+
+def packed(shingles: np.ndarray) -> bytes:
+    """A set as it is moved to its comparisons: the leading ``MOVED_BYTES`` bytes of each hash.
+
+    Two different shingles of a pair of texts with n words share them with a chance of n * n / 2**40,
+    which matters only where the pair is within one shingle of the limit.
+    """
+    leading = shingles.astype("<u8") >> np.uint64(64 - 8 * MOVED_BYTES)
+    return leading.view(np.uint8).reshape(-1, 8)[:, :MOVED_BYTES].tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    moved = np.frombuffer(data, np.uint8).reshape(-1, MOVED_BYTES)
+    return np.pad(moved, ((0, 0), (0, 8 - MOVED_BYTES))).view("<u8").ravel()
+
+
 def _similar(percent: int) -> Callable:
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
         out = []
-        for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True):
-            both = np.sort(np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)]))
+        for x, y in zip(a, b, strict=True):
+            both = np.sort(np.concatenate([unpacked(x.as_py()), unpacked(y.as_py())]))
             shared = int((both[1:] == both[:-1]).sum())
             out.append(100 * shared >= percent * (len(both) - shared))
         return pa.array(out, pa.bool_())
@@ -127,8 +145,8 @@ def link(met: DataFrame, stored: Callable[[DataFrame], DataFrame], sketches: Dat
     """Components of sets with a Jaccard similarity of ``percent`` or more: ``node, component``.
 
     ``met`` has ``key, set_id, size``; only sets under the same key are compared. ``stored``
-    gets a table of ``set_id`` and returns at least these sets as ``set_id, shingles``: sorted
-    64-bit hashes. ``sketches`` has ``set_id, size, sketch`` once for each set; pairs whose
+    gets a table of ``set_id`` and returns at least these sets as ``set_id, shingles``: 64-bit
+    hashes, ``packed``. ``sketches`` has ``set_id, size, sketch`` once for each set; pairs whose
     sketches differ too much are dropped before their sets are moved.
 
     Of the sets under one key, the first is compared with all others, then the first few, then

@@ -25,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.llm.components import link, sketch
+from farelens.llm.components import link, packed, sketch
 from farelens.llm.tables import RunTables, documents
 from farelens.llm.words import Lookup, mix, shingle_set, split_words, text_blocks
 
@@ -138,7 +138,7 @@ def _stored_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for k in range(0, batch.num_rows, 1000):
             sets = [s for s in _sets(batch.column(0)[k : k + 1000]) if len(s)]
-            yield pa.RecordBatch.from_arrays([pa.array(map(_set_id, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["set_id", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array(map(_set_id, sets), pa.int64()), pa.array(map(packed, sets), pa.binary())], ["set_id", "shingles"])
 
 
 def similar_sets(docs: DataFrame, described: DataFrame, tables: RunTables) -> DataFrame:
