@@ -116,9 +116,12 @@ def journey_country_price_stats(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _with_flight_labels(prepared: DataFrame) -> DataFrame:
+    return S.add_cheapest_flight(S.add_flight_stats(prepared, FE.PREFIX), FE.PREFIX)
+
+
 def _flight_labels(spark: SparkSession, root: str) -> DataFrame:
-    q = S.add_flight_stats(FE.prepared_from_root(spark, root), FE.PREFIX)
-    return S.add_cheapest_flight(q, FE.PREFIX)
+    return _with_flight_labels(FE.prepared_from_root(spark, root))
 
 
 def cheapest_country_flight(spark: SparkSession, root: str) -> DataFrame:
@@ -217,7 +220,12 @@ def mode_cheapest_journey(spark: SparkSession, root: str) -> DataFrame:
 
 def route_country_savings(spark: SparkSession, root: str) -> DataFrame:
     """Per route and shopper country: which country is usually cheapest and the mean premium."""
-    r = S.route_country_modes(_flight_labels(spark, root))
+    return savings_by_route_and_country(FE.prepared_from_root(spark, root))
+
+
+def savings_by_route_and_country(prepared: DataFrame) -> DataFrame:
+    """``route_country_savings`` of prepared quotes."""
+    r = S.route_country_modes(_with_flight_labels(prepared))
     return r.select(
         "batch_id", "journey_route", "detected_country", "n_rows",
         F.col("mode_label").alias("mode_cheapest_location_journey"), "mean_savings",
