@@ -1,10 +1,12 @@
 """Remove lines that a site repeats on many of its pages.
 
 A line is boilerplate when more than ``RATIO`` of the site's pages hold it, and at least
-``MIN_PAGES`` of them. The number of pages decides on sites of up to ``MIN_PAGES / RATIO``
-pages; the ratio only spares lines that a larger site repeats by chance, and is low because a
-site may have many templates, each on a small part of its pages. Exact copies of a page count as one page, else the lines of a page
-that was fetched often would look like boilerplate.
+``MIN_PAGES`` of them, which guards sites of fewer than ``MIN_PAGES / RATIO`` pages. Length
+plays no part: a menu entry is boilerplate and may be one word. Exact copies of a page count as
+one page, else the lines of a page that was fetched often would look like boilerplate.
+
+Only hashes of lines are counted and joined, by site and line, so that a large site is spread
+over its lines. Each page then gets the hashes of its own lines that go.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from farelens.llm.tables import RunTables, documents
 
-RATIO = 0.001
+RATIO = 0.02
 MIN_PAGES = 5
 
 _WORD = r"[^\x20\x09-\x0D]"
@@ -24,23 +26,26 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def site_boilerplate(docs: DataFrame, ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
-    """Per site, the hashes of its boilerplate lines: ``site, boilerplate``.
+def _site(site: str) -> Column:
+    return F.coalesce(F.col(site).cast("string"), F.lit(""))
+
 
-    ``docs`` has ``site, text``. A site gets fewer hashes than its pages' mean number of
-    lines divided by ``ratio``, so each list is bounded whatever the site's size.
+def page_boilerplate(docs: DataFrame, ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
+    """For each page with boilerplate the hashes of those lines: ``site, page, boilerplate``.
+
+    ``docs`` has ``site, text``; ``page`` is the hash of a text. Pages without such lines are
+    left out.
     """
+    tables = RunTables(docs.sparkSession, "boilerplate")
     hashes = F.transform(F.filter(_lines(), lambda line: line.rlike(_WORD)), lambda line: F.xxhash64(line))
-    pages = docs.where("text IS NOT NULL").select(
-        F.coalesce("site", F.lit("")).alias("site"), F.xxhash64("text").alias("page"), F.array_distinct(hashes).alias("lines")
-    )
-    # Each page also holds the line null, so its count is the site's number of pages.
-    lines = pages.dropDuplicates(["site", "page"]).select("site", F.explode(F.array_append("lines", F.lit(None).cast("bigint"))).alias("line"))
-    counts = lines.groupBy("site", "line").agg(F.count("*").alias("n")).where((F.col("n") >= min_pages) | F.col("line").isNull())
-    counts = RunTables(docs.sparkSession, "boilerplate").save(counts)
-    totals = counts.where("line IS NULL").select("site", F.col("n").alias("pages"))
-    frequent = counts.where("line IS NOT NULL").join(totals, "site").where(F.col("n") > ratio * F.col("pages"))
-    return frequent.groupBy("site").agg(F.collect_list("line").alias("boilerplate"))
+    pages = docs.where("text IS NOT NULL").select("site", F.xxhash64("text").alias("page"), F.array_distinct(hashes).alias("lines"))
+    pages = tables.save(pages.dropDuplicates(["site", "page"]))
+    totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
+    lines = pages.select("site", "page", F.explode("lines").alias("line"))
+    counts = lines.groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
+    frequent = tables.save(counts.join(totals, "site").where(F.col("n") > ratio * F.col("pages")).select("site", "line"))
+    found = lines.join(frequent, ["site", "line"]).groupBy("site", "page").agg(F.collect_list("line").alias("boilerplate"))
+    return tables.save(found)
 
 
 def drop_boilerplate(docs: DataFrame, site: str = "source", ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
@@ -50,15 +55,15 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", ratio: float = RATIO
     documents without a site form a site of their own. Other columns are kept, but for one
     named ``n_dropped_lines``.
     """
-    found = site_boilerplate(docs.select(F.col(site).cast("string").alias("site"), "text"), ratio, min_pages)
-    found = found.select(F.struct("site", "boilerplate").alias("_of_site"))
-    joined = docs.join(found, F.coalesce(F.col(site).cast("string"), F.lit("")) == F.col("_of_site.site"), "left")
-    kept = F.filter(_lines(), lambda line: ~F.array_contains(F.col("_of_site.boilerplate"), F.xxhash64(line)))
-    out = joined.withColumn("_kept", F.when(F.col("_of_site").isNull(), _lines()).otherwise(kept))
+    found = page_boilerplate(docs.select(_site(site).alias("site"), "text"), ratio, min_pages)
+    found = found.select(F.struct("site", "page", "boilerplate").alias("_of_page"))
+    same_page = (_site(site) == F.col("_of_page.site")) & (F.xxhash64("text") == F.col("_of_page.page"))
+    kept = F.filter(_lines(), lambda line: ~F.array_contains(F.col("_of_page.boilerplate"), F.xxhash64(line)))
+    out = docs.join(found, same_page, "left").withColumn("_kept", F.when(F.col("_of_page").isNotNull(), kept))
     return (
         out.withColumn("n_dropped_lines", F.coalesce(F.size(_lines()) - F.size("_kept"), F.lit(0)))
         .withColumn("text", F.when(F.col("n_dropped_lines") > 0, F.array_join("_kept", "\n")).otherwise(F.col("text")))
-        .drop("_kept", "_of_site")
+        .drop("_kept", "_of_page")
     )
 
 

@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -36,12 +37,32 @@ def test_lines_on_many_pages_of_a_site_go(spark):
     assert Counter((r["doc_id"], r["text"]) for r in found.collect()) == Counter(want)
 
 
+def test_lines_equal_a_count_of_pages(spark):
+    # One site is small enough for the least number of pages to decide, the others for the ratio.
+    rng = random.Random(3)
+    docs = []
+    for site, n in (("small", 60), ("middle", 400), (None, 900)):
+        for _ in range(n):
+            lines = [f"own {rng.random()}", *[f"line {k}" for k in range(40) if rng.random() < k / 800], "", " "]
+            docs += [(len(docs), site, "\n".join(rng.sample(lines, len(lines))))] * rng.choice([1, 1, 1, 3])
+    docs = [(k, *doc[1:]) for k, doc in enumerate(docs)]
+    pages, counts = Counter(), Counter()
+    for site, text in {doc[1:] for doc in docs}:
+        pages[site] += 1
+        counts.update((site, line) for line in set(text.split("\n")) if line.strip())
+    goes = {(site, line) for (site, line), n in counts.items() if n >= 5 and n > 0.02 * pages[site]}
+    assert {site for site, _ in goes} == set(pages) and any(n >= 5 and of not in goes for of, n in counts.items())
+    want = {k: "\n".join(line for line in text.split("\n") if (site, line) not in goes) for k, site, text in docs}
+    found = drop_boilerplate(spark.createDataFrame(docs, "doc_id bigint, source string, text string"))
+    assert {r["doc_id"]: r["text"] for r in found.collect()} == want
+
+
 def test_repeated_lines_go_at_any_rate(spark):
     every = {"footer": 2, "menu": 12, "notice": 30, "licence": 100, "template": 200, "chance": 250}
     pages = [(k, "a", "\n".join([f"text {k}", *[line for line, n in every.items() if k % n == 0]])) for k in range(1000)]
     docs = spark.createDataFrame(pages, "doc_id bigint, source string, text string")
     want = {k: f"text {k}\nchance" if k % 250 == 0 else f"text {k}" for k in range(1000)}
-    assert {r["doc_id"]: r["text"] for r in drop_boilerplate(docs).collect()} == want
+    assert {r["doc_id"]: r["text"] for r in drop_boilerplate(docs, ratio=0.001).collect()} == want
 
 
 def test_good_texts_weigh_more(spark):
