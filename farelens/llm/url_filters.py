@@ -1,8 +1,10 @@
 """Judge captured URLs by the filter lists that were in force when each was fetched.
 
 Filter lists change: each dated entry adds a domain to a list or takes it off. Entries become
-intervals of validity, and every capture is joined with the intervals of its host and of the
-domains above it that cover its fetch time.
+intervals of validity, and every capture is joined as of its fetch time with those of its host
+and of the domains above it. Intervals and captures meet by domain and period of ``PERIOD``
+days, so a capture sees only the entries near its time, and the captures of a domain that many
+share, such as a top-level one, are spread over the periods.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_HOST = 253  # longest host name that DNS allows
+PERIOD = 30
 
 
 def url_host(url: Column | str) -> Column:
@@ -39,16 +42,25 @@ def validity(entries: DataFrame) -> DataFrame:
     return daily.withColumn("until", later).where("listed").select("list", "domain", F.col("dated").alias("since"), "until")
 
 
+def _period(time: Column | str) -> Column:
+    return F.floor(F.unix_date(F.to_date(time)) / PERIOD)
+
+
 def judge(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Add ``lists``, the sorted names of the lists that held a capture's domain when it was fetched.
 
     ``captures`` has ``url, fetched_at``. All its rows and other columns stay, but for one named
-    ``lists``. Captures without a host or a fetch time are on no list.
+    ``lists``. Captures without a host or a fetch time are on no list; a host of more than
+    ``MAX_HOST`` characters counts as none.
     """
     fetches = captures.select("url", "fetched_at").distinct()
-    named = fetches.select("url", "fetched_at", F.explode(domains(url_host("url"))).alias("domain"))
+    named = fetches.select("url", "fetched_at", _period("fetched_at").alias("period"), F.explode(domains(url_host("url"))).alias("domain"))
+    first, last = map(F.lit, captures.agg(F.min(_period("fetched_at")), F.max(_period("fetched_at"))).first())
+    ends = F.when(F.col("until").isNull(), last).otherwise(F.least(_period("until"), last))
+    spans = validity(entries).withColumns({"starts": F.greatest(_period("since"), first), "ends": ends}).where("starts <= ends")
+    spans = spans.select("list", "domain", "since", "until", F.explode(F.sequence("starts", "ends")).alias("period"))
     in_force = (F.col("fetched_at") >= F.col("since")) & (F.col("until").isNull() | (F.col("fetched_at") < F.col("until")))
-    found = named.join(validity(entries), "domain").where(in_force)
+    found = named.join(spans, ["domain", "period"]).where(in_force)
     found = found.groupBy("url", "fetched_at").agg(F.array_sort(F.collect_set("list")).alias("_lists"))
     judged = captures.drop("lists").join(found, ["url", "fetched_at"], "left")
     return judged.withColumn("lists", F.coalesce("_lists", F.array().cast("array<string>"))).drop("_lists")
