@@ -8,14 +8,17 @@ probabilities are averaged over the seatings after ``BURN_IN`` sweeps.
 The model is two tables: pairs of neighbouring words, and words. A word's row has the sums of
 its own restaurant and its place in the restaurant of all words. A sweep joins pairs with both
 their words, seats them, and sends the number of tables back to the words; each sweep uses the
-sums of the one before it. A pair seen once always has one table, so only the others are
-seated. Texts are scored in groups: a group asks for the rows of its own words and pairs, so no
-task holds the vocabulary.
+sums of the one before it. All customers of a dish are seated together, by drawing their number
+of tables given all other dishes: what removing and seating them one by one leads to. A pair
+seen once always has one table, so only the others are seated. Texts are scored in groups of
+about ``GROUP_BYTES``: a group asks for the rows of its own words and pairs, so no task holds
+the vocabulary.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -25,12 +28,13 @@ from pyspark.sql import functions as F
 
 from farelens.llm.tables import RunTables, documents
 from farelens.llm.words import split_words, text_blocks
-from farelens.session import shuffle_partitions
 
 SWEEPS = 6
 BURN_IN = 2
 STRENGTH = 1.0  # concentration of every restaurant
-STRIDE = 8  # from this many customers on, an eighth of those seated sits down at a time
+EXACT = 1024  # customers of a dish up to whom the chances of all numbers of tables are summed up
+GROUP_BYTES = 16 << 20  # text scored at a time
+EVEN = 4096  # up to so many groups have a partition each; of more, partitions get several
 FOLDS = 5
 HELD_OUT = 1
 
@@ -85,21 +89,58 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(context[at].view(np.int64)), pa.array(word[at].view(np.int64)), pa.array(n)], ["context", "word", "n"])
 
 
-def seat(customers: np.ndarray, weight: np.ndarray, discount: float | np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """Number of tables after seating each dish's customers one after another.
+@lru_cache(4)
+def _ways(discount: float, most: int) -> np.ndarray:
+    """Log weight of seating ``c`` customers at ``t`` tables, in row ``c`` and column ``t - 1``.
 
-    ``weight`` is the restaurant's pull towards a new table for the dish.
+    These are generalised Stirling numbers: the next customer opens a table, or joins one of
+    ``t`` tables with weight ``c - discount * t``.
+    """
+    tables = np.arange(1, most + 1)
+    ways = np.full((most + 1, most), -np.inf, np.float32)
+    row = np.full(most, -np.inf)
+    row[0] = 0
+    ways[1] = row
+    for c in range(1, most):
+        joined = row[:c] + np.log(c - discount * tables[:c])
+        row[1 : c + 1] = np.logaddexp(np.append(joined[1:], -np.inf), row[:c])
+        row[0] = joined[0]
+        ways[c + 1] = row
+    return ways
+
+
+def _log_gamma(x: np.ndarray) -> np.ndarray:
+    """Stirling's series without its constant; for arguments above 50."""
+    return (x - 0.5) * np.log(x) - x + 1 / (12 * x)
+
+
+def seat(customers: np.ndarray, weight: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+    """Draw the number of tables of each dish from its distribution given all other dishes.
+
+    ``weight`` is the restaurant's pull towards a new table for the dish. ``t`` tables have the
+    chance ``weight ** t`` times the weight of seating the customers at ``t`` tables. Of more
+    than ``EXACT`` customers, the later ones open a number of tables that nears a Poisson
+    distribution, and each earlier table loses weight by as much as the customers grow.
     """
     tables = np.minimum(customers, 1)
-    seated = tables.copy()
-    discount = np.broadcast_to(discount, customers.shape)
-    some = np.flatnonzero(customers > 1)
-    while len(some):
-        step = np.minimum(np.maximum(seated[some] // STRIDE, 1), customers[some] - seated[some])
-        stay = seated[some] - discount[some] * tables[some]
-        tables[some] += rng.binomial(step, weight[some] / (weight[some] + stay))
-        seated[some] += step
-        some = some[seated[some] < customers[some]]
+    ways = _ways(discount, EXACT)
+    order = np.argsort(customers, kind="stable")
+    order = order[customers[order] > 1]
+    while len(order):
+        # Rows of about a million numbers; the customers of a block are at most twice its fewest.
+        fewest = int(customers[order[0]])
+        width = min(2 * fewest, EXACT)
+        size = min(int(np.searchsorted(customers[order], width, "right")) if fewest < EXACT else len(order), max((1 << 20) // width, 1))
+        block, order = order[:size], order[size:]
+        c, w = customers[block], weight[block]
+        t = np.arange(1, width + 1)
+        chance = ways[np.minimum(c, EXACT), :width] + np.log(w)[:, None] * t
+        if fewest >= EXACT:
+            chance += _log_gamma(c[:, None] - discount * t) - _log_gamma(EXACT - discount * t)
+        chance = np.cumsum(np.exp(chance - chance.max(1, keepdims=True)), 1)
+        tables[block] = 1 + (chance < rng.random(len(block))[:, None] * chance[:, -1:]).sum(1)
+        if fewest >= EXACT:
+            tables[block] += rng.poisson(w / discount * (1 - (EXACT / c) ** discount))
     return tables
 
 
@@ -212,27 +253,25 @@ def _places(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(np.append(known, 0)[at] == keys, at, len(known))
 
 
-def _scorer(samples: list[Sums], total: int) -> Callable:
+def _scorer(total: int, n_words: int, unknown: list[float]) -> Callable:
+    """Score a group of texts; ``unknown`` is the chance of a new word in each sample."""
+
     def score(texts: pa.Table, model: pa.Table) -> pa.Table:
         model = model.combine_chunks().sort_by("key")
-        is_word = model.column("seatings").is_valid().to_numpy()
-        keys, n, seats = (model.column(c).to_numpy() for c in ("key", "n", "seats"))
+        is_word = model.column("samples").is_valid().to_numpy()
+        keys, n, taken = (model.column(c).to_numpy() for c in ("key", "n", "taken"))
         known, pairs = keys[is_word], keys[~is_word]
         # The last word and the last pair are those that training had not.
-        counts = np.append(n[is_word], 0)
-        seatings = np.zeros((len(known) + 1, len(samples), 3))
-        seatings[:-1] = model.column("seatings").combine_chunks().drop_null().flatten().to_numpy().reshape(-1, len(samples), 3)
-        chances = np.stack([s.chance(seatings[:, k, 1], seatings[:, k, 2]) for k, s in enumerate(samples)], 1)
-        d = samples[0].pair_discount
-        left = (STRENGTH + d * seatings[:, :, 0]) / (STRENGTH + counts[:, None]) / len(samples)
-        taken = np.append(n[~is_word] - d * seats[~is_word] / len(samples), 0)
-        base = np.log10((counts + 0.5) / (total + 0.5 * (samples[0].n_words + 1)))
+        counts, taken = np.append(n[is_word], 0), np.append(taken[~is_word], 0)
+        numbers = model.column("samples").combine_chunks().drop_null().flatten().to_numpy().reshape(len(known), 2, len(unknown))
+        numbers = np.concatenate([numbers, [[np.full(len(unknown), 1 / len(unknown)), unknown]]])
+        base = np.log10((counts + 0.5) / (total + 0.5 * (n_words + 1)))
         out = np.zeros((4, texts.num_rows))
         for word, context, row in tokens(texts.column("text").combine_chunks()):
             at = _places(known, word.view(np.int64))
             before = np.concatenate([_places(known, np.array([END]).view(np.int64)), at[:-1]])
             pair = _places(pairs, _pair(context, word).view(np.int64))
-            chance = taken[pair] / (STRENGTH + counts[before]) + np.einsum("ts,ts->t", left[before], chances[at])
+            chance = taken[pair] / (STRENGTH + counts[before]) + np.einsum("ts,ts->t", numbers[before, 0], numbers[at, 1])
             for k, values in enumerate((np.ones(len(word)), at < len(known), base[at], np.log10(chance))):
                 out[k] += np.bincount(row, values, texts.num_rows)
         return pa.table({
@@ -243,6 +282,34 @@ def _scorer(samples: list[Sums], total: int) -> Callable:
     return score
 
 
+def _group_ids(spark: SparkSession, n: int) -> list[int]:
+    """Numbers for ``n`` groups, each of which Spark hashes to a partition of its own out of ``n``."""
+    ids: dict[int, int] = {}
+    first = 0
+    while len(ids) < n:
+        numbers = spark.range(first, first + 20 * n, 1, 1)
+        for number, part in numbers.select("id", F.pmod(F.hash("id"), F.lit(n))).collect():
+            ids.setdefault(part, number)
+        first += 20 * n
+    return list(ids.values())
+
+
+def _lookup(pairs: DataFrame, words: DataFrame, samples: list[Sums]) -> DataFrame:
+    """One row for each pair and word of the model: ``key, n, taken, samples``.
+
+    ``taken`` is a pair's own weight after its word. A word's ``samples`` are, for each sample,
+    the share that its restaurant leaves to the parent, then its chance in the parent.
+    """
+    of = lambda k, which: F.element_at("seatings", 3 * k + which + 1)
+    left = [(STRENGTH + s.pair_discount * of(k, 0)) / (STRENGTH + F.col("n")) / len(samples) for k, s in enumerate(samples)]
+    chances = [s.chance(of(k, 1), of(k, 2)) for k, s in enumerate(samples)]
+    numbers = F.array(*left, *chances).cast("array<float>")
+    taken = F.col("n") - samples[0].pair_discount * F.col("seats") / len(samples)
+    pair = F.shiftleft("context", 1).bitwiseXOR(F.col("word"))
+    known = words.select(F.col("word").alias("key"), "n", F.lit(None).cast("double").alias("taken"), numbers.alias("samples"))
+    return known.unionByName(pairs.select(pair.alias("key"), "n", taken.alias("taken")), allowMissingColumns=True)
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """Train on four fifths of the documents and score all: log10 probabilities of whole texts.
 
@@ -253,17 +320,21 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     tables = RunTables(docs.sparkSession, "language-model")
     fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % FOLDS
-    parts = shuffle_partitions(docs.sparkSession)
-    texts = docs.select("doc_id", "text", (fold == HELD_OUT).alias("held_out"), F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("part"))
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    groups = size // GROUP_BYTES + 1
+    parts = min(groups, EVEN + groups // 16)
+    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups).cast("bigint"))
+    if parts == groups:
+        ids = F.array(*map(F.lit, _group_ids(docs.sparkSession, groups))).cast("array<bigint>")
+        part = F.element_at(ids, (part + 1).cast("int"))
+    texts = docs.select("doc_id", "text", (fold == HELD_OUT).alias("held_out"))
     pairs, words, samples = train(texts.where("NOT held_out"), tables)
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    grouped = texts.repartition(parts, "part")
-    key = F.shiftleft("context", 1).bitwiseXOR(F.col("word"))
-    model = words.select(F.col("word").alias("key"), "n", F.lit(None).cast("bigint").alias("seats"), "seatings")
-    model = model.unionByName(pairs.select(key.alias("key"), "n", "seats"), allowMissingColumns=True)
-    found = grouped.mapInArrow(_asked, "part bigint, key bigint").join(model, "key").repartition(parts, "part")
+    grouped = texts.withColumn("part", part).repartition(parts, "part")
+    found = grouped.mapInArrow(_asked, "part bigint, key bigint").join(_lookup(pairs, words, samples), "key").repartition(parts, "part")
     kind = dict(docs.dtypes)["doc_id"]
-    scored = grouped.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(_scorer(samples, total), f"doc_id {kind}, held_out boolean, {SCORES}")
+    scorer = _scorer(total, samples[0].n_words, [s.unknown() for s in samples])
+    scored = grouped.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(scorer, f"doc_id {kind}, held_out boolean, {SCORES}")
     return scored.withColumn("train_tokens", F.lit(total).cast("bigint"))
 
 

@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 
 from farelens.llm.bpe import Tokenizer, round_trip
-from farelens.llm.language_model import perplexity, score_texts
+from farelens.llm import language_model
+from farelens.llm.language_model import perplexity, score_texts, seat
 
 SIGNS = ["a", "the", "The", "'s", "'LL", "don't", " ", "  ", "\n", "\t", " ", " ", "9", "12345", "é", "ß", "中文", "🙂", "́", "--", "!!!", "<|endoftext|>", "\x00", "\x1c", "\x85", "٣", "international", "\r\n"]
 
@@ -72,5 +73,34 @@ def test_model_knows_which_word_follows_which(spark):
     assert found[True]["perplexity"] < 3 < 30 < found[True]["base_perplexity"]
 
 
+def one_at_a_time(customers, weight, discount, rng, sweeps=3000):
+    """Mean number of tables when each customer in turn gets up and sits down again."""
+    sizes, total = [customers], 0
+    for _ in range(sweeps):
+        for _ in range(customers):
+            k = rng.choices(range(len(sizes)), sizes)[0]
+            sizes[k] -= 1
+            sizes = [n for n in sizes if n]
+            k = rng.choices(range(len(sizes) + 1), [*(n - discount for n in sizes), weight])[0]
+            sizes = [*sizes[:k], sizes[k] + 1, *sizes[k + 1 :]] if k < len(sizes) else [*sizes, 1]
+        total += len(sizes)
+    return total / sweeps
+
+
+@pytest.mark.parametrize(("customers", "weight", "discount"), [(2, 0.5, 0.3), (6, 1.0, 0.7), (25, 3.0, 0.5), (40, 0.7, 0.8)])
+def test_seating_equals_one_at_a_time_sampling(customers, weight, discount):
+    tables = seat(np.full(50_000, customers), np.full(50_000, weight), discount, np.random.default_rng(1))
+    assert tables.mean() == pytest.approx(one_at_a_time(customers, weight, discount, random.Random(2)), rel=0.06)
+
+
+def test_seating_of_many_customers(monkeypatch):
+    customers, weight = np.full(50_000, 1000), np.repeat([0.1, 1.0, 5.0, 20.0], 12_500)
+    exact = seat(customers, weight, 0.7, np.random.default_rng(1)).reshape(4, -1)
+    monkeypatch.setattr(language_model, "EXACT", 256)
+    limit = seat(customers, weight, 0.7, np.random.default_rng(2)).reshape(4, -1)
+    assert limit.mean(1) == pytest.approx(exact.mean(1), rel=0.03)
+    assert limit.std(1) == pytest.approx(exact.std(1), rel=0.05)
+
+
 def test_no_texts_to_learn_from(spark):
     assert score_texts(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
