@@ -5,8 +5,9 @@ A line is boilerplate when more than ``RATIO`` of the site's pages hold it, and
 plays no part: a menu entry is boilerplate and may be one word. Exact copies of a page count as
 one page, else the lines of a page that was fetched often would look like boilerplate.
 
-Only hashes of lines are counted and joined, by site and line, so that a large site is spread
-over its lines. Each page then gets the hashes of its own lines that go.
+Only hashes of lines are counted, by site and line, so that a large site is spread over its
+lines. A site's list of boilerplate is short: fewer hashes than its pages' mean number of lines
+divided by ``RATIO``, however large the site. Spark sends the lists to the texts if they are small.
 """
 
 from __future__ import annotations
@@ -30,22 +31,16 @@ def _site(site: str) -> Column:
     return F.coalesce(F.col(site).cast("string"), F.lit(""))
 
 
-def page_boilerplate(docs: DataFrame, ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
-    """For each page with boilerplate the hashes of those lines: ``site, page, boilerplate``.
-
-    ``docs`` has ``site, text``; ``page`` is the hash of a text. Pages without such lines are
-    left out.
-    """
+def site_boilerplate(docs: DataFrame, ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
+    """Per site, the hashes of its boilerplate lines: ``site, boilerplate``. ``docs`` has ``site, text``."""
     tables = RunTables(docs.sparkSession, "boilerplate")
     hashes = F.transform(F.filter(_lines(), lambda line: line.rlike(_WORD)), lambda line: F.xxhash64(line))
     pages = docs.where("text IS NOT NULL").select("site", F.xxhash64("text").alias("page"), F.array_distinct(hashes).alias("lines"))
     pages = tables.save(pages.dropDuplicates(["site", "page"]))
     totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
-    lines = pages.select("site", "page", F.explode("lines").alias("line"))
-    counts = lines.groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
-    frequent = tables.save(counts.join(totals, "site").where(F.col("n") > ratio * F.col("pages")).select("site", "line"))
-    found = lines.join(frequent, ["site", "line"]).groupBy("site", "page").agg(F.collect_list("line").alias("boilerplate"))
-    return tables.save(found)
+    counts = pages.select("site", F.explode("lines").alias("line")).groupBy("site", "line").agg(F.count("*").alias("n"))
+    frequent = counts.where(F.col("n") >= min_pages).join(totals, "site").where(F.col("n") > ratio * F.col("pages"))
+    return tables.save(frequent.groupBy("site").agg(F.collect_list("line").alias("boilerplate")))
 
 
 def drop_boilerplate(docs: DataFrame, site: str = "source", ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
@@ -55,15 +50,14 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", ratio: float = RATIO
     documents without a site form a site of their own. Other columns are kept, but for one
     named ``n_dropped_lines``.
     """
-    found = page_boilerplate(docs.select(_site(site).alias("site"), "text"), ratio, min_pages)
-    found = found.select(F.struct("site", "page", "boilerplate").alias("_of_page"))
-    same_page = (_site(site) == F.col("_of_page.site")) & (F.xxhash64("text") == F.col("_of_page.page"))
-    kept = F.filter(_lines(), lambda line: ~F.array_contains(F.col("_of_page.boilerplate"), F.xxhash64(line)))
-    out = docs.join(found, same_page, "left").withColumn("_kept", F.when(F.col("_of_page").isNotNull(), kept))
+    found = site_boilerplate(docs.select(_site(site).alias("site"), "text"), ratio, min_pages)
+    found = found.select(F.struct("site", "boilerplate").alias("_of_site"))
+    kept = F.filter(_lines(), lambda line: ~F.array_contains(F.col("_of_site.boilerplate"), F.xxhash64(line)))
+    out = docs.join(found, _site(site) == F.col("_of_site.site"), "left").withColumn("_kept", F.when(F.col("_of_site").isNotNull(), kept))
     return (
         out.withColumn("n_dropped_lines", F.coalesce(F.size(_lines()) - F.size("_kept"), F.lit(0)))
         .withColumn("text", F.when(F.col("n_dropped_lines") > 0, F.array_join("_kept", "\n")).otherwise(F.col("text")))
-        .drop("_kept", "_of_page")
+        .drop("_kept", "_of_site")
     )
 
 
