@@ -10,6 +10,7 @@ no earlier message, such as a prompt or a text from elsewhere, are part of the m
 from __future__ import annotations
 
 import re
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -113,21 +114,22 @@ def unquoted_conversations(messages: DataFrame) -> DataFrame:
     tables = RunTables(messages.sparkSession, "conversations")
     linked = tables.save(reply_links(messages.drop("reply_to", "first_turn", "depth")))
     above = linked.where("reply_to IS NOT NULL").select("conv_id", "turn", F.col("reply_to").alias("first_turn"), F.lit(1).alias("depth")).distinct()
-    above = tables.save(above)
-    while True:  # each pass doubles the number of replies looked up along
+    above = going = first = tables.save(above)
+    done = []
+    while True:  # each pass doubles the number of replies looked up along; messages at their first turn are done
         next_up = above.select("conv_id", F.col("turn").alias("first_turn"), F.col("first_turn").alias("up"), F.col("depth").alias("more"))
-        longer = above.join(next_up, ["conv_id", "first_turn"], "left")
+        longer = going.join(next_up, ["conv_id", "first_turn"], "left")
         longer = tables.save(longer.select(
             "conv_id", "turn", F.coalesce("up", "first_turn").alias("first_turn"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("up").isNotNull().alias("moved"),
         ))
-        moved = not longer.where("moved").isEmpty()
-        tables.drop(above)
-        above = longer.drop("moved")
-        if not moved:
+        done.append(longer.where("NOT moved").drop("moved"))
+        going = longer.where("moved").drop("moved")
+        above = reduce(DataFrame.unionByName, done)
+        if going.isEmpty():
             break
-        above = tables.save(above)
-        tables.drop(longer)
+        above = above.unionByName(going)
+    tables.drop(first)
     joined = linked.join(above, ["conv_id", "turn"], "left")
     out = joined.withColumn("first_turn", F.coalesce("first_turn", "turn")).withColumn("depth", F.coalesce("depth", F.lit(0)))
     return out.orderBy("conv_id", "first_turn", "depth", "turn")
