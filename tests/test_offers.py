@@ -1,5 +1,6 @@
 """Offer splitting, tokenizing and positional field extraction."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from farelens.functions import offers as O
@@ -111,3 +112,14 @@ def test_response_round_trip(spark):
     assert parsed.first()["L2"][0] == '"Nordzee Air"'
     tokens = C.offer_tokens(parsed.select("capture_key", "offer_index", "offer_text"))
     assert tokens.where((F.col("offer_index") == 0) & (F.col("depth") == 1) & (F.col("pos") == 0)).first()["token"] == '"NZ"'
+
+
+def test_long_texts_are_parsed_in_slices():
+    m, rows = r"[\\\"", 500  # made-up responses of about 10 kB
+    bodies = [None if k % 50 == 7 else f"head{m}{k},[{'a,' * 5000}b]{m}tail" for k in range(rows)]
+    batch = pa.RecordBatch.from_pydict({"capture_key": [str(k) for k in range(rows)], "body": pa.array(bodies, pa.string())})
+    parsed = list(O._offer_batches(iter([batch])))
+    assert max(len(b.column("L1").flatten()) for b in parsed) < 120 * 5001
+    assert [k for b in parsed for k in b.column("capture_key").to_pylist()] == [str(k) for k in range(rows) if k % 50 != 7]
+    tokens = list(O._token_batches(iter(parsed)))
+    assert sum(b.num_rows for b in tokens) == 490 * 5002 and max(b.num_rows for b in tokens) < 120 * 5002
