@@ -50,6 +50,17 @@ def test_routes_stay_on_one_side(rows):
     assert split.groupBy("departure_airport_code", "destination_airport_code").agg(F.count_distinct("split", F.coalesce("fold", F.lit(-1))).alias("n")).where("n != 1").isEmpty()
 
 
+def test_counted_copies_give_the_same_tree(spark):
+    rng = random.Random(8)
+    rows = [(rng.choice("xy"), rng.choice("pq"), rng.choice("abc"), rng.randrange(7), rng.choice("KLM")) for _ in range(600)]
+    columns = [*MD.CATEGORICAL, MD.NUMERIC, MD.CLS_TARGET]
+    train = spark.createDataFrame(rows, ", ".join(f"{c} {'bigint' if c == MD.NUMERIC else 'string'}" for c in columns))
+    one = MD.ForestSettings(1, 7, 4, False, "all")
+    counted, plain = MD.fit_classifier(train, one).stages[-2], MD.classifier_pipeline(train, one).fit(train).stages[-1]
+    assert counted.getWeightCol() == "copies" and counted.totalNumNodes > 30
+    assert counted.toDebugString.split("\n")[1:] == plain.toDebugString.split("\n")[1:]
+
+
 def test_small_forests_beat_constants_and_reload(spark, data_dir, tmp_path):
     root = f"{data_dir}/sf0.001"
     quality = {r["model"]: r for r in MD.train_models(spark, root, f"{tmp_path}/m", 0, SMALL, SMALL).collect()}
