@@ -1,5 +1,7 @@
 """Physical plan checks: one exchange for the fine grains, pushed-down scans, no Python in features."""
 
+import contextlib
+import io
 import re
 
 from pyspark.sql import functions as F
@@ -26,6 +28,24 @@ def test_fine_grain_statistics_share_one_exchange(spark, data_dir):
     assert "Window" in plan
 
 
+def test_quotes_are_parsed_by_compiled_code(spark, data_dir):
+    # An adaptive plan shows its code only after it has run.
+    adaptive, shown = spark.conf.get("spark.sql.adaptive.enabled"), io.StringIO()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    with contextlib.redirect_stdout(shown):
+        FE.keyed_quotes(Tables(spark, f"{data_dir}/sf0.001").raw_quotes).explain("codegen")
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", shown.getvalue())]
+    # Java leaves methods of more than 8000 bytes uncompiled.
+    assert sizes and max(sizes) < 8000
+
+
+def test_statistics_reuse_the_order_of_the_quotes(spark, data_dir):
+    plan = _plan(FE.stats_from_root(spark, f"{data_dir}/sf0.001"))
+    # Two for dropping repeated quotes, one by label and one by premium.
+    assert len(re.findall(r"\bSort \[", plan)) == 4
+
+
 def test_feature_table_runs_no_python(spark, data_dir):
     plan = _plan(FE.build_features(spark, f"{data_dir}/sf0.001"))
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan and "MapInArrow" not in plan
