@@ -61,6 +61,28 @@ def test_counted_copies_give_the_same_tree(spark):
     assert counted.toDebugString.split("\n")[1:] == plain.toDebugString.split("\n")[1:]
 
 
+def test_regressor_learns_from_counted_rows_in_several_fits(spark, tmp_path):
+    rng = random.Random(9)
+    rows = [(rng.choice("xy"), rng.choice("pq"), rng.choice("abc"), rng.randrange(7), rng.random()) for _ in range(900)]
+    columns = {**dict.fromkeys(MD.CATEGORICAL, "string"), MD.NUMERIC: "bigint", MD.REG_TARGET: "double"}
+    train = spark.createDataFrame(rows, ", ".join(f"{c} {kind}" for c, kind in columns.items()))
+
+    def predicted(model):
+        return [r["prediction"] for r in model.transform(train).orderBy(*columns).collect()]
+
+    one = MD.ForestSettings(1, 5, 1, False, "all")
+    assert predicted(MD.fit_regressor(train, one)) == pytest.approx(predicted(MD.regressor_pipeline(train, one).fit(train)))
+
+    model = MD.fit_regressor(train, MD.ForestSettings(2 * MD.TREES_AT_ONCE + 1, 3))
+    forest = model.stages[-1]
+    assert forest.getWeightCol() == "copies" and len(forest.trees) == forest.getNumTrees == 2 * MD.TREES_AT_ONCE + 1
+    assert len({tree.toDebugString.split("\n", 1)[1] for tree in forest.trees}) > MD.TREES_AT_ONCE
+    features = model.transform(train).first()["features"]
+    assert forest.predict(features) == pytest.approx(sum(tree.predict(features) for tree in forest.trees) / len(forest.trees))
+    model.write().save(f"{tmp_path}/model")
+    assert predicted(type(model).load(f"{tmp_path}/model")) == predicted(model)
+
+
 def test_small_forests_beat_constants_and_reload(spark, data_dir, tmp_path):
     root = f"{data_dir}/sf0.001"
     quality = {r["model"]: r for r in MD.train_models(spark, root, f"{tmp_path}/m", 0, SMALL, SMALL).collect()}
